@@ -56,3 +56,7 @@ def roundtrip(df: DataFrame) -> DataFrame:
     v2 = encode_utf8(decode_utf8(F.col("value")))
     changed = ~(F.col("key").eqNullSafe(k2) & F.col("value").eqNullSafe(v2))
     return df.withColumn("changed", changed).withColumn("key", k2).withColumn("value", v2)
+
+
+WIRE_SCHEMA_DDL = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+                   "timestamp TIMESTAMP, timestampType INT")
