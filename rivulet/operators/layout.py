@@ -38,21 +38,20 @@ def key_partitioned(records: DataFrame, partitions: int, *, source: str = "topic
                          [F.col(source), F.col("partition"), offset_chunk("offset", chunk_size)])
 
 
-def write_key_partitioned(df: DataFrame, path: str, *, one_file_per_partition: bool = False,
+def write_key_partitioned(df: DataFrame, path: str, *, batch_rows: int = 1 << 20,
                           mode: str = "errorifexists") -> None:
-    """Write rows numbered by :func:`key_partitioned` under ``out_partition=N/``.
+    """Write rows numbered by :func:`key_partitioned` as partition logs.
 
-    By default each output partition is range-split over many tasks; files
-    hold consecutive ``seq`` ranges in order.  ``one_file_per_partition``
-    writes exactly one sorted file per output partition instead, which suits
-    bounded inputs such as one micro-batch.
+    Each output partition is cut into batches of ``batch_rows`` consecutive
+    ``seq`` values, and each (partition, batch) is one file under
+    ``out_partition=N/batch=B/``, sorted by ``seq``.  A partition holding a
+    third of all records is therefore written by many tasks in parallel,
+    while every file still keeps offsets rising per input partition.
     """
-    if one_file_per_partition:
-        laid = df.repartition("out_partition")
-    else:
-        laid = df.repartitionByRange("out_partition", "seq")
-    (laid.sortWithinPartitions("out_partition", "seq")
-         .write.mode(mode).partitionBy("out_partition").parquet(path))
+    laid = (df.withColumn("batch", F.floor(F.col("seq") / F.lit(batch_rows)).cast("long"))
+              .repartition("out_partition", "batch")
+              .sortWithinPartitions("out_partition", "batch", "seq"))
+    laid.write.mode(mode).partitionBy("out_partition", "batch").parquet(path)
 
 
 def partition_layout_findings(records: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -254,6 +254,24 @@ FROM m WHERE stream_ms - epoch_us(timestamp) // 1000 > 10000
 """
 
 
+def key_partitioned_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged records written into the output topic's partitions by key.
+
+    The partition count comes from the topic catalog.  Returns the written
+    records read back with ``out_partition`` and ``seq``.
+    """
+    from rivulet.plans.tables import MERGE_OUTPUT
+    n = (load(spark, folder, TOPIC_CATALOG).where(F.col("topic") == MERGE_OUTPUT)
+         .select("partitions").first())
+    if n is None:
+        raise ValueError(f"topic {MERGE_OUTPUT!r} is not in the topic catalog")
+    rec = src.unique_records(src.select_topics(_records(spark, folder), MERGE_INPUTS))
+    numbered = layout.key_partitioned(rec.select("topic", "partition", "offset", "key"), int(n[0]))
+    out = run_dir(spark, "key-partitioned")
+    layout.write_key_partitioned(numbered, out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "out_partition", "seq")
+
+
 def partition_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Layout findings of the log against the topic catalog."""
     return layout.partition_layout_findings(_records(spark, folder), load(spark, folder, TOPIC_CATALOG))
