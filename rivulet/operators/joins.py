@@ -51,6 +51,18 @@ def _band_buckets(ms: Column, within_ms: int, bucket_ms: int) -> Column:
                                 _floor_div(ms + F.lit(within_ms), bucket_ms)))
 
 
+def _coarse_band(lt: Column, rt: Column, within_ms: int) -> Column:
+    """Timestamps less than ``within_ms + 1`` ms apart, as a range on the raw columns.
+
+    Gaps are decided on whole milliseconds, so two timestamps up to (but not
+    including) one extra millisecond apart can still match.  Stated on the
+    timestamp columns themselves, the range also tells a streaming join
+    when state can be evicted; the exact millisecond test follows it.
+    """
+    slack = F.expr(f"INTERVAL {within_ms + 1} MILLISECONDS")
+    return (rt > lt - slack) & (rt < lt + slack)
+
+
 def _side(df: DataFrame, prefix: str, within_ms: int, bucket_ms: int, spread: bool) -> DataFrame:
     ms = epoch_millis(F.col("timestamp"))
     bucket = _band_buckets(ms, within_ms, bucket_ms) if spread else _one_bucket(ms, bucket_ms)
@@ -111,10 +123,9 @@ def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
         r = _unique_side(r, "right")
     rb = r.withColumnRenamed("key", "_rkey").withColumnRenamed(BUCKET, "_rbucket")
     lt, rt = F.col("left_timestamp"), F.col("right_timestamp")
-    band = F.expr(f"INTERVAL {within_ms} MILLISECONDS")
     gap = epoch_millis(rt) - epoch_millis(lt)
     cond = ((F.col("key") == F.col("_rkey")) & (F.col(BUCKET) == F.col("_rbucket"))
-            & (rt >= lt - band) & (rt <= lt + band))
+            & _coarse_band(lt, rt, within_ms))
     pairs = l.join(rb, cond, "inner").drop("_rkey", "_rbucket", BUCKET)
     return (pairs.withColumn("gap_ms", gap)
                  .where(F.abs(F.col("gap_ms")) <= F.lit(within_ms))
@@ -157,10 +168,8 @@ def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
         p = _unique_side(_side(probe, "p", within_ms, bucket_ms, spread=False), "p")
         b = (_side(build, "b", within_ms, bucket_ms, spread=True)
              .select(F.col("key").alias("_bkey"), F.col(BUCKET).alias("_bbucket"), F.col("b_timestamp")))
-        band = F.expr(f"INTERVAL {within_ms} MILLISECONDS")
         cond = ((F.col("key") == F.col("_bkey")) & (F.col(BUCKET) == F.col("_bbucket"))
-                & (F.col("b_timestamp") >= F.col("p_timestamp") - band)
-                & (F.col("b_timestamp") <= F.col("p_timestamp") + band)
+                & _coarse_band(F.col("p_timestamp"), F.col("b_timestamp"), within_ms)
                 & (F.abs(epoch_millis(F.col("b_timestamp")) - epoch_millis(F.col("p_timestamp"))) <= within_ms))
         alone = p.join(b, cond, "left_anti")
         keys = build.select(F.col("key").alias("_okey")).distinct().withColumn("_has", F.lit(True))

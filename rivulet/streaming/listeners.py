@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rivulet.functions.text import audit_line
 from rivulet.streaming.runner import overwrite_batch
@@ -71,8 +72,8 @@ def split_delivery(batch: DataFrame, *, message: str = "value",
     if python_handler is not None:
         fields = checked.schema.fields
         accepted = checked.where(F.col("reason").isNull()).drop("reason").withColumnRenamed(message, "message")
-        tried = accepted.mapInPandas(python_handler_reasons(python_handler, retries),
-                                     schema=accepted.schema.add("reason", "string"))
+        out_schema = StructType([*accepted.schema.fields, StructField("reason", StringType())])
+        tried = accepted.mapInPandas(python_handler_reasons(python_handler, retries), schema=out_schema)
         tried = tried.withColumnRenamed("message", message)
         checked = checked.where(F.col("reason").isNotNull()).unionByName(tried.select(*[f.name for f in fields]))
     delivered = (checked.where(F.col("reason").isNull())
