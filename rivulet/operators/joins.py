@@ -190,14 +190,15 @@ def fanout_by_key(left: DataFrame, right: DataFrame, within_ms: int = 5000) -> D
     protects against.  Counts are partial aggregates, so hot keys cost no
     more than others.
     """
-    cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
-    l = joinable(left).select(*cols).dropDuplicates(POSITION)
-    r = joinable(right).select(*cols).dropDuplicates(POSITION)
+    left, right = joinable(left), joinable(right)
+    narrow = ["topic", "partition", "offset", "key"]
+    l = left.select(*narrow).dropDuplicates(POSITION)
+    r = right.select(*narrow).dropDuplicates(POSITION)
     counts = (l.select("key", F.lit(1).alias("_l"), F.lit(0).alias("_r"))
                .unionByName(r.select("key", F.lit(0).alias("_l"), F.lit(1).alias("_r")))
                .groupBy("key").agg(F.sum("_l").cast("long").alias("left_records"),
                                     F.sum("_r").cast("long").alias("right_records")))
-    pairs = (window_join(l, r, within_ms, dedup=False)
+    pairs = (window_join(left, right, within_ms)
              .groupBy("key").agg(F.count(F.lit(1)).alias("pairs")))
     return (counts.join(pairs, "key", "left")
                   .select("key", "left_records", "right_records",
