@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # The suffix the transform pipeline appends to each value.
 PROCESSED_SUFFIX = " (processed)"
 
-# Exact text of the original application's envelopes, with %s for each field
+# Legacy text envelopes that existing consumers parse, with %s for each field
 # in order.  The merge envelope has spaces inside its braces; the pair
 # envelope has none.  Neither escapes its fields.
 MERGE_TEMPLATE = '{ "source": "%s", "data": "%s" }'
@@ -63,7 +63,7 @@ def merge_envelope(source: Column, data: Column, style: str = "json") -> Column:
 
     ``style="json"`` gives valid JSON ``{"source":..,"data":..}`` with
     escaping and a JSON null for a null value.  ``style="template"`` gives
-    the original application's unescaped text, in which a quote inside a
+    legacy text envelope, unescaped, in which a quote inside a
     value makes the envelope invalid JSON.
     """
     if style == "json":
@@ -78,7 +78,7 @@ def pair_envelope(left: Column, right: Column, join_time_ms: Column, style: str
     """Envelope of a joined pair: left value, right value and the join time.
 
     The join time is epoch milliseconds written as a JSON string in both
-    styles, as the original application writes it.
+    styles, as existing consumers of the envelope expect.
     """
     t = join_time_ms.cast("string")
     if style == "json":

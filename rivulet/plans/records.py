@@ -86,7 +86,7 @@ FROM topic_records WHERE topic IN ('merge-input-topic-1', 'merge-input-topic-2')
 
 
 def merge_envelope_template(spark: SparkSession, folder: str) -> DataFrame:
-    """The merge output with the original application's exact envelope text."""
+    """The merge output in the legacy text envelope, byte for byte, unescaped."""
     rec = src.unique_records(src.select_topics(_records(spark, folder), MERGE_INPUTS))
     tagged = transform.tag_source(rec)
     return tagged.select("source", "partition", "offset", "key",

@@ -305,7 +305,7 @@ def join_result_listener_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("key", "value", "partition", "offset", "line")
 
 
-# -- reference SQL for the streams' final results -------------------------------
+# -- SQL stating the streams' final results ------------------------------------
 
 TRANSFORMED_INPUT_SQL = """
 SELECT DISTINCT partition AS source_partition, "offset" AS source_offset, key,
