@@ -90,10 +90,15 @@ def late_records(records: DataFrame, delay_ms: int = 10_000, chunk_size: int = 1
     lower offset in its topic partition, which is how far event time had
     advanced when it arrived.  ``behind_ms`` is stream time minus its own
     timestamp.  The first record of a partition is never late.
+
+    Delivered copies share an offset, so a frame over strictly lower offsets
+    ignores them and the stream time needs no dedup; only the late records,
+    a small share, are deduplicated at the end.
     """
-    rec = records.dropDuplicates(POSITION).withColumn("_ms", F.unix_millis("timestamp"))
+    rec = records.withColumn("_ms", F.unix_millis("timestamp"))
     m = running_max_before(rec, ["topic", "partition"], ["offset"], "_ms",
-                           [offset_chunk("offset", chunk_size)], "_stream_ms")
-    return (m.withColumn("behind_ms", F.col("_stream_ms") - F.col("_ms"))
+                           [offset_chunk("offset", chunk_size)], "_stream_ms", strictly_lower=True)
+    late = (m.withColumn("behind_ms", F.col("_stream_ms") - F.col("_ms"))
              .where(F.col("behind_ms") > F.lit(delay_ms))
              .select("topic", "partition", "offset", "key", "value", "timestamp", "behind_ms"))
+    return late.dropDuplicates(POSITION)

@@ -56,15 +56,25 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[ColumnLik
 
 
 def running_max_before(df: DataFrame, group: Sequence[str], order: Sequence[ColumnLike],
-                       value: str, chunks: Sequence[Column], out: str) -> DataFrame:
-    """Greatest ``value`` among strictly earlier rows of the group, in ``order``.
+                       value: str, chunks: Sequence[Column], out: str, *,
+                       strictly_lower: bool = False) -> DataFrame:
+    """Greatest ``value`` among earlier rows of the group, in ``order``.
 
     Null for the first row of a group.  Equivalent to ``max(value)`` over
     ``partitionBy(group).orderBy(order).rowsBetween(unboundedPreceding, -1)``.
+    With ``strictly_lower`` (``order`` is one numeric column) only rows with
+    a lower order value count, so rows sharing a value, such as delivered
+    copies of one offset, never see each other.
     """
     d, names = _with_chunks(df, chunks)
     keys = [*group, *names]
-    inside = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(*_cols(order))
+    if strictly_lower:
+        if len(order) != 1:
+            raise ValueError("strictly_lower needs a single order column")
+        inside = inside.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        inside = inside.rowsBetween(Window.unboundedPreceding, -1)
     chunk_max = d.groupBy(*keys).agg(F.max(value).alias("_cmax"))
     earlier = Window.partitionBy(*group).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     prev = chunk_max.withColumn("_prev", F.max("_cmax").over(earlier)).drop("_cmax")

@@ -166,8 +166,8 @@ WHERE r.topic = 'join-input-topic-1' AND r.partition >= 0 AND r.partition < c.pa
 def records_since_time(spark: SparkSession, folder: str, topic: str = TRANSFORM_INPUT,
                        at: str = "2026-02-20 00:00:00") -> DataFrame:
     """A topic read from each partition's first offset stamped at or after ``at``."""
-    rec = src.unique_records(src.select_topics(_records(spark, folder), topic))
-    return src.since_time(rec, at).select(*REC)
+    rec = src.select_topics(_records(spark, folder), topic)
+    return src.unique_records(src.since_time(rec, at)).select(*REC)
 
 
 SINCE_TIME_SQL = """
@@ -226,9 +226,9 @@ HAVING records_1 > 0 AND records_2 > 0
 def listener_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Records a listener cannot take, with ``null_key`` or ``null_value``."""
     from rivulet.streaming.listeners import null_field_handler
-    rec = src.unique_records(_records(spark, folder))
     reason = null_field_handler(F.col("key"), F.col("value"))
-    return rec.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*REC, "reason")
+    refused = _records(spark, folder).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return src.unique_records(refused).select(*REC, "reason")
 
 
 NULL_FIELD_LETTERS_SQL = """

@@ -141,7 +141,8 @@ def since_time(df: DataFrame, at: Column | str) -> DataFrame:
     ``>= at``; every record at or after it is kept whatever its own timestamp,
     so late records stamped earlier are included, as a consumer seeking by time
     would read them.  The per-partition starts are a one-row-per-partition
-    aggregate that is broadcast back onto the records.
+    aggregate that is broadcast back onto the records; a minimum needs no
+    dedup, so copies may still be present in ``df`` and in the result.
     """
     at_col = F.lit(at).cast("timestamp") if isinstance(at, str) else at
     starts = (df.where(F.col("timestamp") >= at_col)

@@ -31,3 +31,10 @@ def test_running_max_before(spark):
     expect = df.withColumn("m", F.max("v").over(w))
     assert sorted(map(tuple, got.select("g", "o", "m").collect()), key=str) == \
         sorted(map(tuple, expect.select("g", "o", "m").collect()), key=str)
+
+
+def test_running_max_strictly_lower_ignores_copies(spark):
+    rows = [("a", 1, 5), ("a", 2, 9), ("a", 2, 9), ("a", 3, 1), ("a", 70, 4), ("a", 70, 4), ("a", 71, 0)]
+    df = spark.createDataFrame(rows, "g STRING, o BIGINT, v BIGINT")
+    got = running_max_before(df, ["g"], ["o"], "v", [offset_chunk("o", 64)], "m", strictly_lower=True)
+    assert sorted((r.o, r.m) for r in got.collect()) == [(1, None), (2, 5), (2, 5), (3, 9), (70, 9), (70, 9), (71, 9)]
