@@ -36,6 +36,20 @@ def tap_metrics(key: Column | None = None) -> list[Column]:
             F.hll_sketch_agg(k, SKETCH_LG_K).alias("key_sketch")]
 
 
+def tap_by_topic(df: DataFrame, topics: list[str]) -> DataFrame:
+    """Tap each listed topic of a multi-topic feed under the topic's name.
+
+    One scan serves all taps: each tap's aggregates only count rows of its
+    topic.
+    """
+    for t in topics:
+        mine = F.col("topic") == t
+        df = df.observe(t, F.count_if(mine).alias("rows"),
+                        F.count_if(mine & F.col("key").isNull()).alias("null_keys"),
+                        F.hll_sketch_agg(F.when(mine, F.col("key")), SKETCH_LG_K).alias("key_sketch"))
+    return df
+
+
 def tap(df: DataFrame, name: str | Observation, key: Column | None = None) -> DataFrame:
     """Observe a stage of a pipeline under ``name``; rows pass unchanged.
 

@@ -53,9 +53,9 @@ def start_transform(records: DataFrame, paths: JobPaths, topic: str = TRANSFORM_
     return start_files(jobs.transform_stream(records, topic), name, paths)
 
 
-def start_merge(feeds: list[tuple[DataFrame, str]], paths: JobPaths, name: str = "merge",
+def start_merge(feed: DataFrame, paths: JobPaths, topics=MERGE_INPUTS, name: str = "merge",
                 taps: bool = False) -> StreamingQuery:
-    return start_files(jobs.merge_stream(feeds, "json", taps=taps), name, paths)
+    return start_files(jobs.merge_stream(feed, list(topics), "json", taps=taps), name, paths)
 
 
 def start_join(left: DataFrame, right: DataFrame, paths: JobPaths, name: str = "join",
@@ -63,8 +63,8 @@ def start_join(left: DataFrame, right: DataFrame, paths: JobPaths, name: str = "
     return start_files(jobs.join_stream(left, right, within_ms, clock=clock), name, paths)
 
 
-def _merge_feeds(spark: SparkSession, folder: str, topics=MERGE_INPUTS) -> list[tuple[DataFrame, str]]:
-    return [(record_stream(spark, folder, t), t) for t in topics]
+def _merge_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return record_stream(spark, folder)
 
 
 def _join_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +106,7 @@ def transform_wire_job(spark: SparkSession, folder: str, topic: str = "input-top
 def tagged_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both merge inputs, wrap each value in a JSON envelope, union, write."""
     paths = JobPaths.under(run_dir(spark, "merge"))
-    drain(start_merge(_merge_feeds(spark, folder), paths))
+    drain(start_merge(_merge_feed(spark, folder), paths))
     return spark.read.parquet(paths.output).select(*jobs.MERGE_COLUMNS)
 
 
@@ -131,7 +131,7 @@ def _start_all(spark: SparkSession, folder: str, base: str) -> dict[str, tuple[S
         if name == "transform":
             q = start_transform(record_stream(spark, folder), paths)
         elif name == "merge":
-            q = start_merge(_merge_feeds(spark, folder), paths)
+            q = start_merge(_merge_feed(spark, folder), paths)
         else:
             q = start_join(*_join_feeds(spark, folder), paths)
         started[name] = (q, paths)
@@ -173,7 +173,7 @@ def stream_progress_report(spark: SparkSession, folder: str) -> DataFrame:
 def tap_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and null keys seen at each tap of the merge (inputs and merged)."""
     paths = JobPaths.under(run_dir(spark, "merge-taps"))
-    q = start_merge(_merge_feeds(spark, folder), paths, name="merge-taps", taps=True)
+    q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
     drain(q)
     return tap_report(spark, [q]).select("tap", "rows", "null_keys")
 
@@ -181,7 +181,7 @@ def tap_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def tap_distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-null keys at each tap of the merge."""
     paths = JobPaths.under(run_dir(spark, "merge-taps"))
-    q = start_merge(_merge_feeds(spark, folder), paths, name="merge-taps", taps=True)
+    q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
     drain(q)
     return tap_report(spark, [q]).select("tap", "distinct_keys")
 
@@ -204,7 +204,7 @@ def stream_merge_by_key(spark: SparkSession, folder: str) -> DataFrame:
                      .sortWithinPartitions("out_partition", "source", "partition", "offset"))
         overwrite_batch(laid, out, batch_id, partition_by=["out_partition"])
 
-    merged = jobs.merge_stream(_merge_feeds(spark, folder), "json")
+    merged = jobs.merge_stream(_merge_feed(spark, folder), list(MERGE_INPUTS), "json")
     drain(start_batches(merged, "merge-by-key", f"{base}/checkpoint", write))
     return spark.read.parquet(out).select("source", "partition", "offset", "key", "data", "envelope",
                                           "out_partition")

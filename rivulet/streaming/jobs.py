@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import PROCESSED_SUFFIX
 from rivulet.operators import joins, transform
-from rivulet.operators.audit import tap
+from rivulet.operators.audit import tap, tap_by_topic
 from rivulet.sources import wire
 from rivulet.sources.topics import dedup, select_topics
 
@@ -45,17 +45,19 @@ def transform_wire_stream(raw: DataFrame, topic: str, suffix: str = PROCESSED_SU
                       "key", value.alias("value"), "timestamp")
 
 
-def merge_stream(feeds: list[tuple[DataFrame, str]], style: str = "json", taps: bool = False) -> DataFrame:
-    """The tagged merge of ``(feed, name)`` pairs, optionally tapped at each stage.
+def merge_stream(feed: DataFrame, topics: list[str], style: str = "json", taps: bool = False) -> DataFrame:
+    """The tagged merge of the listed topics of one record feed.
 
-    Taps are named after each input's topic and ``merged``; they observe
-    rows, null keys and a distinct-key sketch without changing the rows.
+    Reading the log once and keeping the listed topics gives the bag union
+    of the topic feeds with a single scan.  With ``taps`` the input is
+    observed per topic (named after the topic) and the output as
+    ``merged``: rows, null keys and a distinct-key sketch, rows unchanged.
     """
-    inputs = []
-    for f, name in feeds:
-        d = dedup(f)
-        inputs.append(tap(d, name) if taps else d)
-    merged = transform.tagged_merge(inputs, style)
+    names = sorted(set(topics))
+    rec = dedup(select_topics(feed, names))
+    if taps:
+        rec = tap_by_topic(rec, names)
+    merged = transform.tagged_merge([rec], style)
     if taps:
         merged = tap(merged, "merged")
     return merged.select(*MERGE_COLUMNS)
