@@ -224,7 +224,24 @@ HAVING records_1 > 0 AND records_2 > 0
 
 
 def listener_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Records a listener cannot take, with ``null_key`` or ``null_value``."""
+    """Records a listener refuses for a null key or value, from its dead-letter table.
+
+    A listener runs over every topic of the log as a stream; records it
+    refuses go to their own table with ``null_key`` or ``null_value``, all
+    others are delivered.  Returns the dead-letter table.
+    """
+    from rivulet.plans.streams import record_stream
+    from rivulet.streaming.listeners import listener_handler
+    from rivulet.streaming.runner import drain, start_batches
+    base = run_dir(spark, "listener-dead-letters")
+    handler = listener_handler(f"{base}/delivered", f"{base}/dead_letters")
+    drain(start_batches(src.dedup(record_stream(spark, folder)), "all-topics-listener",
+                        f"{base}/checkpoint", handler))
+    return spark.read.parquet(f"{base}/dead_letters").select(*REC, "reason")
+
+
+def null_field_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of :func:`listener_dead_letters`, filtering before dedup."""
     from rivulet.streaming.listeners import null_field_handler
     reason = null_field_handler(F.col("key"), F.col("value"))
     refused = _records(spark, folder).withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -273,8 +290,20 @@ def key_partitioned_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_layout_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Layout findings of the log against the topic catalog."""
-    return layout.partition_layout_findings(_records(spark, folder), load(spark, folder, TOPIC_CATALOG))
+    """Layout findings of the log against the topic catalog.
+
+    When there are findings, the records they concern are written to a
+    quarantine table under the shared folder; the findings are returned.
+    """
+    rec, catalog = _records(spark, folder), load(spark, folder, TOPIC_CATALOG)
+    findings = layout.partition_layout_findings(rec, catalog)
+    out = run_dir(spark, "layout-check")
+    findings.write.parquet(f"{out}/findings")
+    found = spark.read.parquet(f"{out}/findings")
+    if found.limit(1).count():
+        _, quarantined = layout.enforce_layout(rec, catalog, findings=found)
+        quarantined.write.parquet(f"{out}/quarantine")
+    return found
 
 
 LAYOUT_FINDINGS_SQL = """

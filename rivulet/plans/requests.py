@@ -11,9 +11,29 @@ from rivulet.sinks import topics as sink
 from rivulet.sources import requests as req
 
 
+def ingest_requests(requests: DataFrame, accepted_path: str, rejected_path: str) -> None:
+    """Validate requests and write accepted ones by topic, rejected ones apart.
+
+    Accepted requests land in ``accepted_path/topic=NAME``; rejected ones,
+    with their reason, in the dead-letter table at ``rejected_path``.
+    """
+    classified = req.classify_requests(requests).persist()
+    try:
+        req.accepted_requests(classified).write.partitionBy("topic").parquet(accepted_path)
+        req.rejected_requests(classified).write.parquet(rejected_path)
+    finally:
+        classified.unpersist()
+
+
 def request_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request ingest rejects, with the first reason that applies."""
-    return req.rejected_requests(req.classify_requests(load(spark, folder, PUBLISH_REQUESTS)))
+    """Every request ingest rejects, with the first reason that applies.
+
+    The dead-letter table is written next to the accepted records and read
+    back.
+    """
+    base = run_dir(spark, "request-ingest")
+    ingest_requests(load(spark, folder, PUBLISH_REQUESTS), f"{base}/topics", f"{base}/dead_letters")
+    return spark.read.parquet(f"{base}/dead_letters").select("request_id", "route", "body", "reason", "received_at")
 
 
 _CLASSIFIED = """

@@ -84,14 +84,27 @@ def split_delivery(batch: DataFrame, *, message: str = "value",
     return delivered, dead
 
 
-def listener_handler(out: str, dead_letters: str, **kw) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing delivered rows and dead letters apart."""
+def listener_handler(out: str, dead_letters: str, *, write_attempts: int = 3,
+                     **kw) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing delivered rows and dead letters apart.
+
+    A failed write of a micro-batch is retried up to ``write_attempts``
+    times; each attempt overwrites the batch's folders, so retries and
+    replays leave one copy.  A record the handler refuses never stops
+    delivery of the others.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             delivered, dead = split_delivery(batch, **kw)
-            overwrite_batch(delivered, out, batch_id)
-            overwrite_batch(dead, dead_letters, batch_id)
+            for attempt in range(1, write_attempts + 1):
+                try:
+                    overwrite_batch(delivered, out, batch_id)
+                    overwrite_batch(dead, dead_letters, batch_id)
+                    break
+                except Exception:
+                    if attempt == write_attempts:
+                        raise
         finally:
             batch.unpersist()
     return handle
