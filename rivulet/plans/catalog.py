@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import consumers, joins, records, requests, streams, wire
+from rivulet.plans import consumers, health, joins, records, requests, streams, wire
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,6 +36,10 @@ JOBS: dict[str, Job] = {
     "window_join_template": joins.window_join_template,
     "unmatched_records": joins.unmatched_records,
     "join_fanout_by_key": joins.join_fanout_by_key,
+    "join_gap_histogram": joins.join_gap_histogram,
+    # health
+    "hot_key_report": health.hot_key_report,
+    "dead_letter_summary": health.dead_letter_summary,
     # bytes
     "decode_wire_records": wire.decode_wire_records,
     "encode_records": wire.encode_records,
