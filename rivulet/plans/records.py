@@ -164,7 +164,7 @@ WHERE r.topic = 'join-input-topic-1' AND r.partition >= 0 AND r.partition < c.pa
 
 
 def records_since_time(spark: SparkSession, folder: str, topic: str = TRANSFORM_INPUT,
-                       at: str = "2026-02-20 00:00:00") -> DataFrame:
+                       at: str = "2026-02-20T00:00:00Z") -> DataFrame:
     """A topic read from each partition's first offset stamped at or after ``at``."""
     rec = src.select_topics(_records(spark, folder), topic)
     return src.unique_records(src.since_time(rec, at)).select(*REC)

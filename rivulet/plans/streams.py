@@ -17,7 +17,7 @@ from rivulet.operators.layout import key_partition
 from rivulet.operators.sequence import number_within
 from rivulet.plans.tables import (JOIN_LEFT, JOIN_OUTPUT, JOIN_RIGHT, MERGE_INPUTS, MERGE_OUTPUT,
                                   PUBLISH_REQUESTS, TOPIC_CATALOG, TOPIC_RECORDS, TRANSFORM_INPUT,
-                                  TRANSFORM_OUTPUT, WIRE_RECORDS, load)
+                                  TRANSFORM_OUTPUT, WIRE_RECORDS, load, pipeline_topics)
 from rivulet.session import run_dir
 from rivulet.sources import requests as req
 from rivulet.sources.topics import RECORD_SCHEMA, dedup, read_table, select_topics
@@ -124,37 +124,38 @@ def window_join_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(JOIN_OUTPUT_SCHEMA).parquet(paths.output)
 
 
-def _start_all(spark: SparkSession, folder: str, base: str) -> dict[str, tuple[StreamingQuery, JobPaths]]:
+def _start_all(spark: SparkSession, folder: str, base: str,
+               topics: dict[str, tuple[list[str], str]]) -> dict[str, tuple[StreamingQuery, JobPaths]]:
     started = {}
     for name in ("transform", "merge", "join"):
         paths = JobPaths.under(f"{base}/{name}")
+        inputs, _ = topics[name]
         if name == "transform":
-            q = start_transform(record_stream(spark, folder), paths)
+            q = start_transform(record_stream(spark, folder), paths, inputs[0])
         elif name == "merge":
-            q = start_merge(_merge_feed(spark, folder), paths)
+            q = start_merge(_merge_feed(spark, folder), paths, inputs)
         else:
-            q = start_join(*_join_feeds(spark, folder), paths)
+            q = start_join(record_stream(spark, folder, inputs[0]), record_stream(spark, folder, inputs[1]), paths)
         started[name] = (q, paths)
     return started
 
 
-PIPELINE_TOPICS = {
-    "transform": ([TRANSFORM_INPUT], TRANSFORM_OUTPUT),
-    "merge": (sorted(MERGE_INPUTS), MERGE_OUTPUT),
-    "join": (sorted([JOIN_LEFT, JOIN_RIGHT]), JOIN_OUTPUT),
-}
+def all_streams_job(spark: SparkSession, folder: str,
+                    topics: dict[str, tuple[list[str], str]] | None = None) -> DataFrame:
+    """Start the three pipelines together, drain them, stop them, report output rows.
 
-
-def all_streams_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Start the three pipelines together, drain them, stop them, report output rows."""
-    started = _start_all(spark, folder, run_dir(spark, "all-streams"))
+    ``topics`` maps each pipeline to its input topics and output topic; it
+    defaults to what the topic catalog assigns.
+    """
+    topics = topics or pipeline_topics(load(spark, folder, TOPIC_CATALOG))
+    started = _start_all(spark, folder, run_dir(spark, "all-streams"), topics)
     drain(*[q for q, _ in started.values()])
     parts = []
     for name, (_, paths) in started.items():
-        inputs, output = PIPELINE_TOPICS[name]
+        inputs, output = topics[name]
         parts.append(spark.read.parquet(paths.output).agg(F.count(F.lit(1)).alias("rows_out"))
                      .select(F.lit(name).alias("pipeline"),
-                             F.array(*[F.lit(t) for t in inputs]).alias("input_topics"),
+                             F.array(*[F.lit(t) for t in sorted(inputs)]).alias("input_topics"),
                              F.lit(output).alias("output_topic"), "rows_out"))
     out = parts[0]
     for p in parts[1:]:
@@ -164,7 +165,8 @@ def all_streams_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_progress_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch of the three running pipelines: rows, state, late drops, rate."""
-    started = _start_all(spark, folder, run_dir(spark, "progress"))
+    topics = pipeline_topics(load(spark, folder, TOPIC_CATALOG))
+    started = _start_all(spark, folder, run_dir(spark, "progress"), topics)
     queries = [q for q, _ in started.values()]
     drain(*queries)
     return progress_report(spark, queries)

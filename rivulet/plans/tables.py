@@ -29,3 +29,25 @@ def load(spark: SparkSession, folder: str, name: str, streaming: bool = False, *
 def catalog_partitions(catalog: DataFrame, topic: str) -> DataFrame:
     """The one-row partition count of a topic."""
     return catalog.where(catalog.topic == topic).select("partitions")
+
+
+def pipeline_topics(catalog: DataFrame) -> dict[str, tuple[list[str], str]]:
+    """Input topics and output topic of each pipeline, as the catalog assigns them.
+
+    Reads the catalog's ``pipeline`` and ``role`` columns (a handful of
+    configuration rows).  Input topics are sorted; for the join the left
+    topic comes first.
+    """
+    rows = catalog.select("topic", "pipeline", "role").collect()
+    out: dict[str, tuple[list[str], str]] = {}
+    for name in ("transform", "merge", "join"):
+        mine = [r for r in rows if r.pipeline == name]
+        outputs = [r.topic for r in mine if r.role == "output"]
+        if name == "join":
+            inputs = [r.topic for r in mine if r.role == "left"] + [r.topic for r in mine if r.role == "right"]
+        else:
+            inputs = sorted(r.topic for r in mine if r.role == "input")
+        if not inputs or len(outputs) != 1:
+            raise ValueError(f"the topic catalog does not configure the {name} pipeline")
+        out[name] = (inputs, outputs[0])
+    return out

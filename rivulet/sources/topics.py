@@ -144,6 +144,8 @@ def since_time(df: DataFrame, at: Column | str) -> DataFrame:
     aggregate that is broadcast back onto the records; a minimum needs no
     dedup, so copies may still be present in ``df`` and in the result.
     """
+    # A string should name its zone (e.g. "2026-02-20T00:00:00Z"); without one
+    # Spark reads it in the session's time zone.
     at_col = F.lit(at).cast("timestamp") if isinstance(at, str) else at
     starts = (df.where(F.col("timestamp") >= at_col)
                 .groupBy("topic", "partition").agg(F.min("offset").alias("_start")))

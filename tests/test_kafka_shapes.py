@@ -1,7 +1,6 @@
 """Broker edge: option sets and the connector's row shape, without a broker."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.sources import kafka
 from tests.conftest import at
