@@ -32,9 +32,17 @@ JOIN_OUTPUT_SCHEMA = ("key STRING, left_partition INT, left_offset BIGINT, right
                       "right_offset BIGINT, value STRING, timestamp TIMESTAMP")
 
 
-def record_stream(spark: SparkSession, folder: str, topics=None, **kw) -> DataFrame:
+# Files a job takes per micro-batch.  A backlog (a first run, or a restart
+# after a long stop) is processed as a series of bounded micro-batches in
+# arrival order instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def record_stream(spark: SparkSession, folder: str, topics=None,
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The record log of ``folder`` as a stream with the fixed record schema."""
-    s = read_table(spark, folder, TOPIC_RECORDS, streaming=True, schema=RECORD_SCHEMA, **kw)
+    s = read_table(spark, folder, TOPIC_RECORDS, streaming=True, schema=RECORD_SCHEMA,
+                   max_files_per_trigger=max_files_per_trigger)
     return select_topics(s, topics) if topics is not None else s
 
 
@@ -97,7 +105,8 @@ def replay_from_start(spark: SparkSession, folder: str) -> DataFrame:
 def transform_wire_job(spark: SparkSession, folder: str, topic: str = "input-topic2") -> DataFrame:
     """The transform on raw bytes of ``topic``: decode, append, encode, write."""
     raw = read_table(spark, folder, WIRE_RECORDS, streaming=True,
-                     schema=spark.createDataFrame([], WIRE_SCHEMA_DDL).schema)
+                     schema=spark.createDataFrame([], WIRE_SCHEMA_DDL).schema,
+                     max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     paths = JobPaths.under(run_dir(spark, "transform-wire"))
     drain(start_files(jobs.transform_wire_stream(raw, topic), "transform-wire", paths))
     return spark.read.parquet(paths.output)
@@ -232,7 +241,8 @@ def request_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             batch.unpersist()
 
-    stream = read_table(spark, folder, PUBLISH_REQUESTS, streaming=True)
+    stream = read_table(spark, folder, PUBLISH_REQUESTS, streaming=True,
+                        max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     drain(start_batches(stream, "request-ingest", f"{base}/checkpoint", write))
     return spark.read.parquet(accepted_path).select("request_id", "topic", "key", "message", "received_at")
 
