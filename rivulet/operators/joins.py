@@ -12,8 +12,10 @@ bucket of its timestamp, and the right record to every bucket its band
 ``[t - within, t + within]`` touches (two, with the default bucket of twice
 the band).  Each pair then meets in exactly one bucket, a hot key is spread
 over time, and the band is a residual filter on the bucket's few candidates.
-The same plan runs as a streaming symmetric hash join, where the band on the
-watermarked timestamps lets Spark evict state.
+A bucket that is itself hot (one key, dense in time) is split further: its
+left records are spread over salts and its right records copied to each
+salt.  The same plan runs as a streaming symmetric hash join, where the band
+on the watermarked timestamps lets Spark evict state.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import epoch_millis, pair_envelope
+from rivulet.operators.broadcast import bounded_broadcast
 from rivulet.sources.topics import POSITION
 
 BUCKET = "_bucket"
@@ -77,20 +80,44 @@ def _side(df: DataFrame, prefix: str, within_ms: int, bucket_ms: int, spread: bo
     )
 
 
-def _unique_side(side: DataFrame, prefix: str) -> DataFrame:
-    """Drop delivered copies on the join's own partitioning.
+SALT = "_salt"
 
-    Partitioning by ``(key, bucket)`` first makes the position dedup and the
-    join share one shuffle; copies have equal keys and timestamps, so they
-    land in the same task.
+# A time bucket of one key with more left records than this is split into
+# salts; the right records of that bucket are copied to every salt.
+DEFAULT_SKEW_ROWS = 1_000_000
+
+
+def hot_buckets(left: DataFrame, bucket_ms: int, skew_rows: int) -> DataFrame:
+    """``(key, bucket, salts)`` for buckets with more than ``skew_rows`` left records.
+
+    Counted on the key and timestamp columns alone, before copies are
+    removed, so the count is an upper bound and the pass is cheap: a partial
+    aggregate whose output is one row per key and bucket.
     """
-    pos = [f"{prefix}_{c}" for c in POSITION]
-    return side.repartition("key", BUCKET).dropDuplicates(["key", BUCKET, *pos])
+    ms = epoch_millis(F.col("timestamp"))
+    counts = (joinable(left).select("key", _one_bucket(ms, bucket_ms).alias(BUCKET))
+              .groupBy("key", BUCKET).agg(F.count(F.lit(1)).alias("_n")))
+    return (counts.where(F.col("_n") > F.lit(skew_rows))
+                  .select("key", BUCKET, F.ceil(F.col("_n") / F.lit(skew_rows)).cast("int").alias("_salts")))
+
+
+def _salted(probe: DataFrame, build: DataFrame, hot: DataFrame,
+            probe_position: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Spread hot buckets over salts: one salt per probe record, every salt per build record."""
+    h = bounded_broadcast(hot)
+    probe = (probe.join(h, ["key", BUCKET], "left")
+                  .withColumn(SALT, F.when(F.col("_salts").isNull(), F.lit(0))
+                                     .otherwise(F.pmod(F.xxhash64(*probe_position), F.col("_salts")).cast("int")))
+                  .drop("_salts"))
+    build = (build.join(h, ["key", BUCKET], "left")
+                  .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+                  .drop("_salts"))
+    return probe, build
 
 
 def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
                 bucket_ms: int | None = None, lateness_ms: int | None = None,
-                dedup: bool = True, dedup_horizon_ms: int | None = None) -> DataFrame:
+                dedup: bool = True, skew_rows: int | None = DEFAULT_SKEW_ROWS) -> DataFrame:
     """Pair left and right records with equal keys at most ``within_ms`` apart.
 
     Inputs are record frames, as batches or both as streams.  Output columns:
@@ -98,11 +125,19 @@ def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     left_timestamp, right_...``, ``gap_ms`` (right minus left, in ms) and
     ``timestamp`` (the later of the two).
 
-    ``bucket_ms`` sets the bucket width (default twice the band).  For
-    streams, ``lateness_ms`` is the watermark delay on both sides (default
-    twice the band): a record further behind the latest event time than that
-    may miss partners, and state older than the band plus the delay is
-    evicted.  With ``dedup`` copies of a position count once.
+    ``bucket_ms`` sets the bucket width (default twice the band).  With
+    ``dedup`` copies of a position count once: in a batch by a shuffle on the
+    position, which combines copies before they move, so even a record
+    delivered millions of times costs one row per map task.
+
+    In a batch, a bucket of one key holding more than ``skew_rows`` left
+    records is split over salts (see :func:`hot_buckets`); each pair still
+    meets once.  ``None`` turns the check off.
+
+    For streams, ``lateness_ms`` is the watermark delay on both sides
+    (default twice the band): a record further behind the latest event time
+    than that may miss partners, and state older than the band plus the
+    delay is evicted.
     """
     bucket_ms = bucket_ms or 2 * within_ms
     if bucket_ms <= 0 or within_ms < 0:
@@ -116,17 +151,24 @@ def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
         if dedup:
             left = left.dropDuplicatesWithinWatermark(POSITION)
             right = right.dropDuplicatesWithinWatermark(POSITION)
+    elif dedup:
+        left, right = left.dropDuplicates(POSITION), right.dropDuplicates(POSITION)
     l = _side(left, "left", within_ms, bucket_ms, spread=False)
     r = _side(right, "right", within_ms, bucket_ms, spread=True)
-    if dedup and not streaming:
-        l = _unique_side(l, "left")
-        r = _unique_side(r, "right")
-    rb = r.withColumnRenamed("key", "_rkey").withColumnRenamed(BUCKET, "_rbucket")
+    keys = ["key", BUCKET]
+    if skew_rows and not streaming:
+        hot = hot_buckets(left, bucket_ms, skew_rows)
+        if hot.limit(1).count():
+            l, r = _salted(l, r, hot, [f"left_{c}" for c in POSITION])
+            keys.append(SALT)
+    renamed = {k: f"_r{k}" for k in keys}
+    rb = r.withColumnsRenamed(renamed)
     lt, rt = F.col("left_timestamp"), F.col("right_timestamp")
     gap = epoch_millis(rt) - epoch_millis(lt)
-    cond = ((F.col("key") == F.col("_rkey")) & (F.col(BUCKET) == F.col("_rbucket"))
-            & _coarse_band(lt, rt, within_ms))
-    pairs = l.join(rb, cond, "inner").drop("_rkey", "_rbucket", BUCKET)
+    cond = _coarse_band(lt, rt, within_ms)
+    for k, rk in renamed.items():
+        cond = cond & (F.col(k) == F.col(rk))
+    pairs = l.join(rb, cond, "inner").drop(*renamed.values(), *[k for k in keys if k != "key"])
     return (pairs.withColumn("gap_ms", gap)
                  .where(F.abs(F.col("gap_ms")) <= F.lit(within_ms))
                  .withColumn("timestamp", F.greatest(lt, rt)))
@@ -149,7 +191,7 @@ def combine_pairs(pairs: DataFrame, style: str = "json", clock: Column | None =
 
 
 def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
-              bucket_ms: int | None = None) -> DataFrame:
+              bucket_ms: int | None = None, skew_rows: int | None = DEFAULT_SKEW_ROWS) -> DataFrame:
     """Joinable records that found no partner, and why.
 
     One row per left or right record (copies once) with ``side``,
@@ -158,22 +200,31 @@ def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     band, ``no_such_key`` when it lacks the key.
 
     Each side is an anti-join against the other side spread over buckets, so
-    no pair is ever materialised, and the reason is a join to the other
-    side's distinct keys, which are aggregated before they are shuffled.
+    no pair is ever materialised; hot buckets are salted as in
+    :func:`window_join`.  The reason is a join to the other side's distinct
+    keys, which are aggregated before they are shuffled.
     """
     bucket_ms = bucket_ms or 2 * within_ms
     left, right = joinable(left), joinable(right)
 
     def lonely(probe: DataFrame, build: DataFrame, side: str) -> DataFrame:
-        p = _unique_side(_side(probe, "p", within_ms, bucket_ms, spread=False), "p")
-        b = (_side(build, "b", within_ms, bucket_ms, spread=True)
-             .select(F.col("key").alias("_bkey"), F.col(BUCKET).alias("_bbucket"), F.col("b_timestamp")))
-        cond = ((F.col("key") == F.col("_bkey")) & (F.col(BUCKET) == F.col("_bbucket"))
-                & _coarse_band(F.col("p_timestamp"), F.col("b_timestamp"), within_ms)
+        p = _side(probe.dropDuplicates(POSITION), "p", within_ms, bucket_ms, spread=False)
+        b = _side(build, "b", within_ms, bucket_ms, spread=True).select("key", BUCKET, "b_timestamp")
+        keys = ["key", BUCKET]
+        if skew_rows:
+            hot = hot_buckets(probe, bucket_ms, skew_rows)
+            if hot.limit(1).count():
+                p, b = _salted(p, b, hot, [f"p_{c}" for c in POSITION])
+                keys.append(SALT)
+        renamed = {k: f"_b{k}" for k in keys}
+        b = b.withColumnsRenamed(renamed)
+        cond = (_coarse_band(F.col("p_timestamp"), F.col("b_timestamp"), within_ms)
                 & (F.abs(epoch_millis(F.col("b_timestamp")) - epoch_millis(F.col("p_timestamp"))) <= within_ms))
+        for k, bk in renamed.items():
+            cond = cond & (F.col(k) == F.col(bk))
         alone = p.join(b, cond, "left_anti")
-        keys = build.select(F.col("key").alias("_okey")).distinct().withColumn("_has", F.lit(True))
-        return (alone.join(keys, alone["key"] == keys["_okey"], "left")
+        keys_there = build.select(F.col("key").alias("_okey")).distinct().withColumn("_has", F.lit(True))
+        return (alone.join(keys_there, alone["key"] == keys_there["_okey"], "left")
                      .select(F.lit(side).alias("side"), F.col("p_topic").alias("topic"),
                              F.col("p_partition").alias("partition"), F.col("p_offset").alias("offset"),
                              "key", F.col("p_timestamp").alias("timestamp"),

@@ -98,8 +98,9 @@ def test_random_pairs_match_brute_force(spark, seed):
 
     lr, rr = gen(L, 400), gen(R, 400)
     expect = brute_force(lr, rr, 5000)
-    for bucket in (None, 1000, 5000, 40_000):
-        got = pair_set(joins.window_join(records(spark, lr), records(spark, rr), 5000, bucket_ms=bucket))
+    for bucket, skew in ((None, None), (1000, 3), (5000, None), (40_000, 5), (None, 1)):
+        got = pair_set(joins.window_join(records(spark, lr), records(spark, rr), 5000, bucket_ms=bucket,
+                                         skew_rows=skew))
         assert got == expect
 
 
@@ -111,19 +112,32 @@ def test_unmatched_and_fanout_agree_with_pairs(spark):
     pairs = brute_force(lr, rr, 5000)
     matched_l = {lo for _, lo, _ in pairs}
     matched_r = {ro for _, _, ro in pairs}
-    lonely = joins.unmatched(left, right, 5000).collect()
-    assert {r.offset for r in lonely if r.side == "left"} == {o for _, _, o, *_ in lr} - matched_l
-    assert {r.offset for r in lonely if r.side == "right"} == {o for _, _, o, *_ in rr} - matched_r
+    for skew in (None, 2):
+        lonely = joins.unmatched(left, right, 5000, skew_rows=skew).collect()
+        assert {r.offset for r in lonely if r.side == "left"} == {o for _, _, o, *_ in lr} - matched_l
+        assert {r.offset for r in lonely if r.side == "right"} == {o for _, _, o, *_ in rr} - matched_r
     fan = {r.key: r for r in joins.fanout_by_key(left, right, 5000).collect()}
     assert sum(r.pairs for r in fan.values()) == len(pairs)
     assert all(r.candidates == r.left_records * r.right_records for r in fan.values())
 
 
-def test_join_plan_shuffles_on_key_and_bucket_only(spark):
+def test_join_plan_shuffles_on_position_then_key_and_bucket(spark):
     left = records(spark, [(L, 0, 0, "k", "a", 0)])
     right = records(spark, [(R, 0, 0, "k", "b", 0)])
-    plan = joins.window_join(left, right, 5000)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joins.window_join(left, right, 5000)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 2
-    assert all("_bucket" in line and "key" in line for line in exchanges)
-    assert "PythonUDF" not in plan
+    assert len(exchanges) == 4
+    assert sum("_bucket" in line for line in exchanges) == 2
+    assert "PythonUDF" not in plan and "SortMergeJoin" in plan
+
+
+def test_hot_bucket_is_salted(spark):
+    left = records(spark, [(L, 0, o, "hot", "a", o) for o in range(40)])
+    right = records(spark, [(R, 0, o, "hot", "b", 20 + o) for o in range(10)])
+    hot = joins.hot_buckets(left, 10_000, 8).collect()
+    assert [(r.key, r._salts) for r in hot] == [("hot", 5)]
+    assert joins.window_join(left, right, 5000, skew_rows=8).count() == 400
