@@ -91,14 +91,17 @@ def late_records(records: DataFrame, delay_ms: int = 10_000, chunk_size: int = 1
     advanced when it arrived.  ``behind_ms`` is stream time minus its own
     timestamp.  The first record of a partition is never late.
 
-    Delivered copies share an offset, so a frame over strictly lower offsets
-    ignores them and the stream time needs no dedup; only the late records,
-    a small share, are deduplicated at the end.
+    Copies are removed once, combining them before they move.  Stream time
+    is computed on the position and timestamp alone, and the few late
+    positions are joined back onto the deduplicated records, which are
+    already partitioned by position.
     """
-    rec = records.withColumn("_ms", F.unix_millis("timestamp"))
-    m = running_max_before(rec, ["topic", "partition"], ["offset"], "_ms",
+    rec = records.dropDuplicates(POSITION)
+    narrow = rec.select(*POSITION, F.unix_millis("timestamp").alias("_ms"))
+    m = running_max_before(narrow, ["topic", "partition"], ["offset"], "_ms",
                            [offset_chunk("offset", chunk_size)], "_stream_ms", strictly_lower=True)
     late = (m.withColumn("behind_ms", F.col("_stream_ms") - F.col("_ms"))
              .where(F.col("behind_ms") > F.lit(delay_ms))
-             .select("topic", "partition", "offset", "key", "value", "timestamp", "behind_ms"))
-    return late.dropDuplicates(POSITION)
+             .select(*POSITION, "behind_ms"))
+    return (rec.join(late, POSITION)
+               .select("topic", "partition", "offset", "key", "value", "timestamp", "behind_ms"))
