@@ -87,3 +87,17 @@ def test_listener_dead_letters_failing_handler(spark, scratch):
     assert delivered.count() == 4
     assert [(r.key, r.reason.startswith("error: ValueError")) for r in letters] == [("key-3", True)]
     assert pd.Series([r.line for r in delivered.collect()]).str.contains(r"\[topic : input-topic").all()
+
+
+def test_join_state_is_evicted(spark, scratch):
+    # Records spread over ten minutes; after the stream drains, state holds
+    # only what the watermark still allows to match.
+    rows = [(L if o % 2 else R, 0, o, f"k{o % 7}", "v", o * 1000) for o in range(600)]
+    stage(records(spark, rows), scratch, "in/part-1")
+    s = read_records(spark, scratch + "/in/*", streaming=True)
+    q = start_files(jobs.join_stream(s.where(F.col("topic") == L), s.where(F.col("topic") == R), 5000),
+                    "bounded", JobPaths.under(scratch + "/job"))
+    drain(q)
+    last = q.recentProgress[-1]
+    join_state = [o.numRowsTotal for o in last.stateOperators if o.operatorName == "symmetricHashJoin"]
+    assert join_state and join_state[0] < 60
