@@ -12,9 +12,11 @@ bucket of its timestamp, and the right record to every bucket its band
 ``[t - within, t + within]`` touches (two, with the default bucket of twice
 the band).  Each pair then meets in exactly one bucket, a hot key is spread
 over time, and the band is a residual filter on the bucket's few candidates.
-A bucket that is itself hot (one key, dense in time) is split further: its
-left records are spread over salts and its right records copied to each
-salt.  The same plan runs as a streaming symmetric hash join, where the band
+A bucket that is itself hot (one key, dense in time) is split further at
+run time by adaptive execution's skew join, since the join's shuffle is
+Spark's own; it can also be salted explicitly (``skew_rows``): its left
+records spread over salts and its right records copied to each salt.  The
+same plan runs as a streaming symmetric hash join, where the band
 on the watermarked timestamps lets Spark evict state.
 """
 
@@ -82,8 +84,9 @@ def _side(df: DataFrame, prefix: str, within_ms: int, bucket_ms: int, spread: bo
 
 SALT = "_salt"
 
-# A time bucket of one key with more left records than this is split into
-# salts; the right records of that bucket are copied to every salt.
+# A sensible explicit salting threshold: a time bucket of one key with more
+# left records than this is split into salts, the right records of that
+# bucket copied to every salt.
 DEFAULT_SKEW_ROWS = 1_000_000
 
 
@@ -117,7 +120,7 @@ def _salted(probe: DataFrame, build: DataFrame, hot: DataFrame,
 
 def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
                 bucket_ms: int | None = None, lateness_ms: int | None = None,
-                dedup: bool = True, skew_rows: int | None = DEFAULT_SKEW_ROWS) -> DataFrame:
+                dedup: bool = True, skew_rows: int | None = None) -> DataFrame:
     """Pair left and right records with equal keys at most ``within_ms`` apart.
 
     Inputs are record frames, as batches or both as streams.  Output columns:
@@ -130,9 +133,10 @@ def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     position, which combines copies before they move, so even a record
     delivered millions of times costs one row per map task.
 
-    In a batch, a bucket of one key holding more than ``skew_rows`` left
-    records is split over salts (see :func:`hot_buckets`); each pair still
-    meets once.  ``None`` turns the check off.
+    A hot bucket is split at run time by adaptive execution's skew join.
+    With ``skew_rows`` set, a batch also pre-counts buckets and salts those
+    holding more than ``skew_rows`` left records (see :func:`hot_buckets`),
+    for sessions without adaptive execution; each pair still meets once.
 
     For streams, ``lateness_ms`` is the watermark delay on both sides
     (default twice the band): a record further behind the latest event time
@@ -191,7 +195,7 @@ def combine_pairs(pairs: DataFrame, style: str = "json", clock: Column | None =
 
 
 def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
-              bucket_ms: int | None = None, skew_rows: int | None = DEFAULT_SKEW_ROWS) -> DataFrame:
+              bucket_ms: int | None = None, skew_rows: int | None = None) -> DataFrame:
     """Joinable records that found no partner, and why.
 
     One row per left or right record (copies once) with ``side``,
@@ -200,7 +204,7 @@ def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     band, ``no_such_key`` when it lacks the key.
 
     Each side is an anti-join against the other side spread over buckets, so
-    no pair is ever materialised; hot buckets are salted as in
+    no pair is ever materialised; hot buckets are split as in
     :func:`window_join`.  The reason is a join to the other side's distinct
     keys, which are aggregated before they are shuffled.
     """

@@ -141,3 +141,32 @@ def test_hot_bucket_is_salted(spark):
     hot = joins.hot_buckets(left, 10_000, 8).collect()
     assert [(r.key, r._salts) for r in hot] == [("hot", 5)]
     assert joins.window_join(left, right, 5000, skew_rows=8).count() == 400
+
+
+def test_adaptive_execution_splits_hot_bucket(spark):
+    # One key, all at the same instant, holds a third of the left records.
+    ids = spark.range(60_000)
+    left = ids.select(
+        F.lit(L).alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("key"),
+        F.sha2(F.col("id").cast("string"), 256).alias("value"),
+        F.timestamp_millis(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") * 1000) + F.lit(1704067200000)).alias("timestamp"))
+    right = left.where(F.col("offset") % 500 == 0).withColumn("topic", F.lit(R))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32KB",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "16"}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        agg = joins.window_join(left, right, 5000).agg(F.max("left_value"), F.count("*").alias("n"))
+        n = agg.collect()[0].n
+        plan = agg._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in conf:
+            spark.conf.unset(k)
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert "AQEShuffleRead skewed" in plan
+    expect = left.where("key = 'hot'").count() * right.where("key = 'hot'").count()
+    assert n >= expect
