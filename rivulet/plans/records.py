@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import code_points, merge_envelope
 from rivulet.operators import audit, layout, offsets, transform
 from rivulet.operators.joins import joinable
-from rivulet.plans.tables import (JOIN_LEFT, JOIN_RIGHT, MERGE_INPUTS, TOPIC_CATALOG,
+from rivulet.plans.streams import record_stream
+from rivulet.plans.tables import (JOIN_LEFT, JOIN_RIGHT, MERGE_INPUTS, MERGE_OUTPUT, TOPIC_CATALOG,
                                   TOPIC_RECORDS, TRANSFORM_INPUT, load)
 from rivulet.session import run_dir
 from rivulet.sources import topics as src
+from rivulet.streaming.listeners import listener_handler, null_field_handler
+from rivulet.streaming.runner import drain, start_batches
 
 REC = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
@@ -230,9 +233,6 @@ def listener_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     refuses go to their own table with ``null_key`` or ``null_value``, all
     others are delivered.  Returns the dead-letter table.
     """
-    from rivulet.plans.streams import record_stream
-    from rivulet.streaming.listeners import listener_handler
-    from rivulet.streaming.runner import drain, start_batches
     base = run_dir(spark, "listener-dead-letters")
     handler = listener_handler(f"{base}/delivered", f"{base}/dead_letters")
     drain(start_batches(src.dedup(record_stream(spark, folder)), "all-topics-listener",
@@ -242,7 +242,6 @@ def listener_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_field_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of :func:`listener_dead_letters`, filtering before dedup."""
-    from rivulet.streaming.listeners import null_field_handler
     reason = null_field_handler(F.col("key"), F.col("value"))
     refused = _records(spark, folder).withColumn("reason", reason).where(F.col("reason").isNotNull())
     return src.unique_records(refused).select(*REC, "reason")
@@ -277,7 +276,6 @@ def key_partitioned_output(spark: SparkSession, folder: str) -> DataFrame:
     The partition count comes from the topic catalog.  Returns the written
     records read back with ``out_partition`` and ``seq``.
     """
-    from rivulet.plans.tables import MERGE_OUTPUT
     n = (load(spark, folder, TOPIC_CATALOG).where(F.col("topic") == MERGE_OUTPUT)
          .select("partitions").first())
     if n is None:
