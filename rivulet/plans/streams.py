@@ -197,43 +197,52 @@ def tap_distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     return tap_report(spark, [q]).select("tap", "distinct_keys")
 
 
-def stream_merge_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The merge stream written into the output topic's partitions by key.
+def start_merge_by_key(feed: DataFrame, topics, partitions: int, base: str,
+                       name: str = "merge-by-key") -> StreamingQuery:
+    """Start the merge stream writing key-partitioned files under ``base``.
 
     Each micro-batch is written as one file per output partition, records of
-    an input partition in offset order, to a folder named by the batch id,
-    so a replayed batch overwrites its own earlier attempt.
+    an input partition in offset order, to ``base/output/batch_id=N``, so a
+    replayed batch overwrites its own earlier attempt.  The checkpoint is
+    ``base/checkpoint``; starting again on it resumes after the last batch.
     """
-    n = catalog_partition_count(spark, folder, MERGE_OUTPUT)
-    base = run_dir(spark, "merge-by-key")
     out = f"{base}/output"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pos = [F.col("source"), F.col("partition"), F.col("offset")]
-        laid = (batch.withColumn("out_partition", key_partition(F.col("key"), n, pos))
+        laid = (batch.withColumn("out_partition", key_partition(F.col("key"), partitions, pos))
                      .repartition("out_partition")
                      .sortWithinPartitions("out_partition", "source", "partition", "offset"))
         overwrite_batch(laid, out, batch_id, partition_by=["out_partition"])
 
-    merged = jobs.merge_stream(_merge_feed(spark, folder), list(MERGE_INPUTS), "json")
-    drain(start_batches(merged, "merge-by-key", f"{base}/checkpoint", write))
-    return spark.read.parquet(out).select("source", "partition", "offset", "key", "data", "envelope",
-                                          "out_partition")
+    merged = jobs.merge_stream(feed, list(topics), "json")
+    return start_batches(merged, name, f"{base}/checkpoint", write)
 
 
-def request_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate requests as a stream; accepted ones go to their topics' folders.
+def stream_merge_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge stream written into the output topic's partitions by key."""
+    n = catalog_partition_count(spark, folder, MERGE_OUTPUT)
+    base = run_dir(spark, "merge-by-key")
+    drain(start_merge_by_key(_merge_feed(spark, folder), MERGE_INPUTS, n, base))
+    return spark.read.parquet(f"{base}/output").select("source", "partition", "offset", "key", "data", "envelope",
+                                                       "out_partition")
 
-    Rejected requests go to a dead-letter table next to them, with the
-    reason.  Returns the accepted requests as written.
+
+def start_request_ingest(requests: DataFrame, base: str, name: str = "request-ingest",
+                         routes: dict[str, str] | None = None) -> StreamingQuery:
+    """Start validating a stream of requests under ``base``.
+
+    Accepted requests go to ``base/topics/topic=NAME/batch_id=N`` and
+    rejected ones, with their reason, to ``base/dead_letters/batch_id=N``;
+    each micro-batch overwrites only its own folders, so a replay is
+    idempotent.  The checkpoint is ``base/checkpoint``.
     """
-    base = run_dir(spark, "ingest")
     accepted_path, rejected_path = f"{base}/topics", f"{base}/dead_letters"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            classified = req.classify_requests(batch)
+            classified = req.classify_requests(batch, routes)
             (req.accepted_requests(classified).withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("topic", "batch_id").parquet(accepted_path))
@@ -241,10 +250,20 @@ def request_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             batch.unpersist()
 
+    return start_batches(requests, name, f"{base}/checkpoint", write)
+
+
+def request_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate requests as a stream; accepted ones go to their topics' folders.
+
+    Rejected requests go to a dead-letter table next to them, with the
+    reason.  Returns the accepted requests as written.
+    """
+    base = run_dir(spark, "ingest")
     stream = read_table(spark, folder, PUBLISH_REQUESTS, streaming=True,
                         max_files_per_trigger=MAX_FILES_PER_TRIGGER)
-    drain(start_batches(stream, "request-ingest", f"{base}/checkpoint", write))
-    return spark.read.parquet(accepted_path).select("request_id", "topic", "key", "message", "received_at")
+    drain(start_request_ingest(stream, base))
+    return spark.read.parquet(f"{base}/topics").select("request_id", "topic", "key", "message", "received_at")
 
 
 # -- listeners -----------------------------------------------------------------

@@ -101,3 +101,40 @@ def test_join_state_is_evicted(spark, scratch):
     last = q.recentProgress[-1]
     join_state = [o.numRowsTotal for o in last.stateOperators if o.operatorName == "symmetricHashJoin"]
     assert join_state and join_state[0] < 60
+
+
+def test_merge_by_key_resumes_without_loss_or_repeats(spark, scratch):
+    from rivulet.plans.streams import start_merge_by_key
+    t1, t2 = "merge-input-topic-1", "merge-input-topic-2"
+    first = [(t1, o % 3, o, f"k{o % 5}", f"v{o}", o) for o in range(30)] + [(t1, 0, 0, "k0", "v0", 0)]
+    second = [(t2, o % 3, o, f"k{o % 5}", f"w{o}", 100 + o) for o in range(20)] + [(t1, 1, 99, None, None, 5)]
+    base = scratch + "/job"
+    for i, rows in enumerate([first, second]):
+        stage(records(spark, rows), scratch, f"in/part-{i}")
+        drain(start_merge_by_key(read_records(spark, scratch + "/in/*", streaming=True), [t1, t2], 3, base))
+    out = spark.read.parquet(base + "/output")
+    assert out.count() == 51
+    assert out.select("source", "partition", "offset").distinct().count() == 51
+    assert out.where(F.col("key").isNotNull()).groupBy("key").agg(F.countDistinct("out_partition").alias("n")) \
+        .where("n > 1").count() == 0
+    assert out.select("batch_id").distinct().count() == 2
+
+
+def test_request_ingest_resumes(spark, scratch):
+    from rivulet.plans.streams import start_request_ingest
+    ddl = "request_id BIGINT, received_at TIMESTAMP, route STRING, body STRING"
+    from tests.conftest import at
+    # Requests made up for the test.
+    batch1 = [(1, at(0), "/api/kafka/publish", '{"key":"a","message":"x"}'),
+              (2, at(1), "/api/kafka/publish/", '{"key":"a","message":"x"}')]
+    batch2 = [(3, at(2), "/api/join/topic1", '{"key":"b","message":7}'),
+              (4, at(3), "/api/join/topic1", '{"key":"b"}')]
+    base = scratch + "/job"
+    for i, rows in enumerate([batch1, batch2]):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{scratch}/in/part-{i}")
+        stream = spark.readStream.schema(ddl).parquet(scratch + "/in/*")
+        drain(start_request_ingest(stream, base))
+    accepted = sorted((r.request_id, r.topic, r.message) for r in spark.read.parquet(base + "/topics").collect())
+    rejected = sorted((r.request_id, r.reason) for r in spark.read.parquet(base + "/dead_letters").collect())
+    assert accepted == [(1, "input-topic", "x"), (3, "join-input-topic-1", "7")]
+    assert rejected == [(2, "unknown_route"), (4, "missing_field")]
