@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
     # health
     "hot_key_report": health.hot_key_report,
     "dead_letter_summary": health.dead_letter_summary,
+    "stalled_consumers": health.stalled_consumers,
     # bytes
     "decode_wire_records": wire.decode_wire_records,
     "encode_records": wire.encode_records,

@@ -1,4 +1,4 @@
-"""Operational reports: hot keys and dead-letter volumes."""
+"""Operational reports: hot keys, dead-letter volumes and stalled consumers."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.broadcast import bounded_broadcast
+from rivulet.operators.offsets import consumer_lag
 from rivulet.plans.records import null_field_letters
-from rivulet.plans.tables import PUBLISH_REQUESTS, TOPIC_RECORDS, load
+from rivulet.plans.tables import CONSUMER_COMMITS, PUBLISH_REQUESTS, TOPIC_RECORDS, load
 from rivulet.sources import requests as req
 from rivulet.sources.topics import POSITION
 
@@ -72,3 +73,41 @@ SELECT 'request' AS kind, route AS source, reason, count(*) AS dead_letters FROM
 UNION ALL
 SELECT 'record', topic, reason, count(*) FROM d GROUP BY topic, reason
 """
+
+
+def stalled_consumers(spark: SparkSession, folder: str, stall_ms: int = 86_400_000) -> DataFrame:
+    """Consumer positions that stopped moving while their partition kept growing.
+
+    One row per group and topic partition whose latest commit is more than
+    ``stall_ms`` (a day by default; commits normally trail the log by hours)
+    older than the newest record of that partition and which still has
+    records at or after its position.  ``stalled_ms`` is the
+    distance between the two times.  Builds on the lag report, so it shares
+    its plan: positions are one row per group partition and are broadcast.
+    """
+    records = load(spark, folder, TOPIC_RECORDS)
+    lag = consumer_lag(load(spark, folder, CONSUMER_COMMITS), records)
+    newest = records.groupBy("topic", "partition").agg(F.max("timestamp").alias("newest_record_at"))
+    return (lag.join(newest, ["topic", "partition"])
+               .withColumn("stalled_ms", F.unix_millis("newest_record_at") - F.unix_millis("last_commit_at"))
+               .where((F.col("stalled_ms") > F.lit(stall_ms)) & (F.col("pending") > 0))
+               .select("group_id", "topic", "partition", "position", "last_commit_at", "newest_record_at",
+                       "pending", "stalled_ms"))
+
+
+STALLED_CONSUMERS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consumer_commits),
+pos AS (SELECT group_id, topic, partition, committed_offset AS position, committed_at AS last_commit_at
+        FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                           ORDER BY committed_at DESC, committed_offset DESC) AS rn FROM c)
+        WHERE rn = 1),
+r AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_records),
+n AS (SELECT topic, partition, max(timestamp) AS newest_record_at FROM r GROUP BY 1, 2),
+p AS (SELECT pos.group_id, pos.topic, pos.partition, count(r."offset") AS pending
+      FROM pos LEFT JOIN r ON r.topic = pos.topic AND r.partition = pos.partition AND r."offset" >= pos.position
+      GROUP BY 1, 2, 3)
+SELECT pos.group_id, pos.topic, pos.partition, pos.position, pos.last_commit_at, n.newest_record_at,
+       p.pending, epoch_us(n.newest_record_at) // 1000 - epoch_us(pos.last_commit_at) // 1000 AS stalled_ms
+FROM pos JOIN n USING (topic, partition) JOIN p USING (group_id, topic, partition)
+WHERE epoch_us(n.newest_record_at) // 1000 - epoch_us(pos.last_commit_at) // 1000 > 86400000 AND p.pending > 0
+"""
