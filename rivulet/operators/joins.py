@@ -216,9 +216,8 @@ def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
         # Only whether a partner exists matters, so the build side is reduced
         # to distinct (key, timestamp), combined before it moves.
         moments = build.select("key", "timestamp").distinct()
-        b = _side(moments.withColumns({"topic": F.lit(None).cast("string"), "partition": F.lit(None).cast("int"),
-                                       "offset": F.lit(None).cast("long"), "value": F.lit(None).cast("string")}),
-                  "b", within_ms, bucket_ms, spread=True).select("key", BUCKET, "b_timestamp")
+        b = moments.select("key", F.col("timestamp").alias("b_timestamp"),
+                           _band_buckets(epoch_millis(F.col("timestamp")), within_ms, bucket_ms).alias(BUCKET))
         keys = ["key", BUCKET]
         if skew_rows:
             hot = hot_buckets(probe, bucket_ms, skew_rows)
