@@ -72,12 +72,13 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
     Commits of a group partition are taken in ``committed_at`` order, ties by
     offset.  ``previous_max`` is the greatest earlier offset and
     ``replayed_offsets`` how far the commit goes back.  The running maximum
-    is computed per hour of commits, then carried across hours.
+    is computed per minute of commits, then carried across minutes, so a
+    burst of commits never lands in one task.
     """
     c = unique_commits(commits)
-    hour = F.date_trunc("hour", F.col("committed_at"))
+    minute = F.date_trunc("minute", F.col("committed_at"))
     m = running_max_before(c, GROUP_PARTITION, ["committed_at", "committed_offset"],
-                           "committed_offset", [hour], "previous_max")
+                           "committed_offset", [minute], "previous_max")
     return (m.where(F.col("committed_offset") < F.col("previous_max"))
              .select(*GROUP_PARTITION, "committed_offset", "committed_at", "previous_max",
                      (F.col("previous_max") - F.col("committed_offset")).alias("replayed_offsets")))
