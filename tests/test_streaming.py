@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import joins
@@ -46,13 +47,15 @@ def run_join_steps(spark, scratch, steps, lateness_ms):
     return sorted(r.key for r in spark.read.parquet(paths.output).collect())
 
 
-def test_out_of_order_across_restart(spark, scratch):
+@pytest.mark.parametrize("lateness_ms, keys", [(10_000, ["in", "next", "ooo", "tie"]), (0, ["in", "next"])])
+def test_out_of_order_across_restart(spark, scratch, lateness_ms, keys):
     step1 = [(L, 0, 0, "tick", "a", 20000), (R, 0, 0, "tock", "b", 20000), (L, 0, 1, "ooo", "a", 18000),
              (L, 0, 2, "tie", "a", 19000), (L, 0, 3, "next", "a", 19000), (L, 0, 4, "in", "a", 0),
              (R, 0, 1, "in", "b", 2000)]
     step2 = [(R, 0, 2, "ooo", "b", 19000), (R, 0, 3, "tie", "b", 20000), (R, 0, 4, "next", "b", 20001),
              (R, 0, 5, "in", "b", 1000)]
-    assert run_join_steps(spark, scratch, [step1, step2], 10_000) == ["in", "next", "ooo", "tie"]
+    # With no delay the pairs whose records arrive 1-2 s out of order are lost.
+    assert run_join_steps(spark, scratch, [step1, step2], lateness_ms) == keys
 
 
 def test_stream_join_equals_batch(spark, scratch):
