@@ -385,3 +385,11 @@ SELECT topic AS tap, count(*) AS rows, count(*) FILTER (WHERE key IS NULL) AS nu
 UNION ALL
 SELECT 'merged', count(*), count(*) FILTER (WHERE key IS NULL) FROM r
 """
+
+MERGE_DELIVERIES_SQL = """
+SELECT DISTINCT topic, partition, "offset", key, value AS message,
+       key || ' - ' || value || ' [topic : ' || topic || ', partition: ' || partition
+       || ', offset: ' || "offset" || ']' AS line
+FROM topic_records
+WHERE topic IN ('merge-input-topic-1', 'merge-input-topic-2') AND key IS NOT NULL AND value IS NOT NULL
+"""
