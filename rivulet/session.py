@@ -58,10 +58,10 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="rivulet-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    # The setting is fixed when the context starts; registering the folder
+    # with the context makes later calls find the same one.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
