@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import audit_line, pair_audit_line
 
-# Precision of the distinct-key sketch: 2^12 registers, about 1.6 % relative
-# standard error, so estimates stay well inside 5 %.
-SKETCH_LG_K = 12
+# Precision of the distinct-key sketch: 2^14 registers (16 KB), about 0.8 %
+# relative standard error, so estimates stay well inside 5 %.
+SKETCH_LG_K = 14
 
 
 def audit_lines(df: DataFrame, message: str = "value") -> DataFrame:
