@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from rivulet.operators.broadcast import bounded_broadcast
+
 POSITION = ["topic", "partition", "offset"]
 
 RECORD_SCHEMA = StructType([
@@ -117,11 +119,12 @@ def offset_ranges(df: DataFrame, ranges: DataFrame) -> DataFrame:
 
     ``ranges`` has columns ``topic, partition, start, end``; partitions not
     listed give nothing.  The range table is one row per topic partition, so
-    it is broadcast and the records are filtered where they are read.
+    it is broadcast after a size check and the records are filtered where
+    they are read.
     """
     r = ranges.select("topic", "partition", F.col("start").cast("long").alias("_start"),
                       F.col("end").cast("long").alias("_end"))
-    return (df.join(F.broadcast(r), ["topic", "partition"])
+    return (df.join(bounded_broadcast(r), ["topic", "partition"])
               .where((F.col("offset") >= F.col("_start")) & (F.col("offset") < F.col("_end")))
               .drop("_start", "_end"))
 
@@ -149,5 +152,5 @@ def since_time(df: DataFrame, at: Column | str) -> DataFrame:
     at_col = F.lit(at).cast("timestamp") if isinstance(at, str) else at
     starts = (df.where(F.col("timestamp") >= at_col)
                 .groupBy("topic", "partition").agg(F.min("offset").alias("_start")))
-    return (df.join(F.broadcast(starts), ["topic", "partition"])
+    return (df.join(bounded_broadcast(starts), ["topic", "partition"])
               .where(F.col("offset") >= F.col("_start")).drop("_start"))
