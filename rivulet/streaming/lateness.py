@@ -8,12 +8,12 @@ missing pair to the micro-batch in which its later-arriving record came.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import joins
 from rivulet.streaming import jobs
-from rivulet.streaming.progress import progress_report
+from rivulet.streaming.progress import consumed_batches, progress_report
 from rivulet.streaming.runner import JobPaths, drain, start_files
 
 PAIR_KEY = ["left_partition", "left_offset", "right_partition", "right_offset"]
@@ -47,10 +47,11 @@ def late_loss(spark: SparkSession, left: DataFrame, right: DataFrame,
                             .withColumnRenamed("topic", "right_topic"), ["right_topic", "right_partition", "right_offset"])
                     .withColumn("arrival_batch", F.greatest("_la", "_ra"))
                     .select("arrival_batch", "key", *PAIR_KEY, "left_timestamp", "right_timestamp", "gap_ms"))
-    batches = (progress_report(spark, [q]).where(F.col("input_rows") > 0)
+    # The n-th micro-batch that took input delivered arrival batch n.
+    arrivals = spark.createDataFrame([(b, i) for i, b in enumerate(consumed_batches(q))],
+                                     "batch_id BIGINT, arrival_batch INT")
+    batches = (progress_report(spark, [q])
                .select("batch_id", "input_rows", "rows_dropped_by_watermark"))
-    ordinal = batches.select("batch_id").distinct().withColumn(
-        "arrival_batch", F.dense_rank().over(Window.orderBy("batch_id")) - 1)
-    return (batches.join(ordinal, "batch_id")
+    return (batches.join(arrivals, "batch_id")
                    .join(lost, "arrival_batch", "left")
                    .drop("arrival_batch"))

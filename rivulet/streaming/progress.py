@@ -40,6 +40,16 @@ def progress_rows(query: StreamingQuery) -> list[tuple]:
     return rows
 
 
+def consumed_batches(query: StreamingQuery) -> list[int]:
+    """Ids of the micro-batches that took new input from a source, in order.
+
+    A batch that moved a source's offset consumed input even if the input
+    held no rows; batches that only advance the watermark did not.
+    """
+    return [int(p.batchId) for p in query.recentProgress
+            if any(s.startOffset != s.endOffset for s in (p.sources or []))]
+
+
 def progress_report(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
     """Per micro-batch of each job: rows in and out, state, late drops and rate."""
     rows = [r for q in queries for r in progress_rows(q)]
