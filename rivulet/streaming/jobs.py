@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import PROCESSED_SUFFIX
+from rivulet.functions.text import PROCESSED_SUFFIX, with_suffix
 from rivulet.operators import joins, transform
 from rivulet.operators.audit import tap, tap_by_topic
 from rivulet.sources import wire
 from rivulet.sources.topics import dedup, select_topics
 
-TRANSFORM_COLUMNS = ["source_partition", "source_offset", "key", "value", "timestamp"]
 MERGE_COLUMNS = ["source", "partition", "offset", "key", "data", "envelope", "timestamp"]
 JOIN_COLUMNS = ["key", "left_partition", "left_offset", "right_partition", "right_offset", "value", "timestamp"]
 
@@ -40,7 +39,7 @@ def transform_wire_stream(raw: DataFrame, topic: str, suffix: str = PROCESSED_SU
     Key bytes pass through untouched.
     """
     rec = dedup(select_topics(raw, topic))
-    value = wire.encode_utf8(F.concat(F.coalesce(wire.decode_utf8(F.col("value")), F.lit("null")), F.lit(suffix)))
+    value = wire.encode_utf8(with_suffix(wire.decode_utf8(F.col("value")), suffix))
     return rec.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                       "key", value.alias("value"), "timestamp")
 
