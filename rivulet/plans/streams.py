@@ -83,7 +83,7 @@ def _join_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 def transform_job(spark: SparkSession, folder: str, topic: str = TRANSFORM_INPUT) -> DataFrame:
     """Stream ``topic``, append ' (processed)' to each value, write the output topic."""
-    paths = JobPaths.under(run_dir(spark, "transform"))
+    paths = JobPaths.under(run_dir(spark, "transform"), TRANSFORM_OUTPUT)
     drain(start_transform(record_stream(spark, folder), paths, topic))
     return spark.read.schema(TRANSFORM_OUTPUT_SCHEMA).parquet(paths.output)
 
@@ -95,9 +95,9 @@ def replay_from_start(spark: SparkSession, folder: str) -> DataFrame:
     second run replays every record; the first run's folders stay as they
     were.  Returns the second run's output.
     """
-    first = JobPaths.under(run_dir(spark, "transform"))
+    first = JobPaths.under(run_dir(spark, "transform"), TRANSFORM_OUTPUT)
     drain(start_transform(record_stream(spark, folder), first))
-    second = JobPaths.under(run_dir(spark, "transform-replay"))
+    second = JobPaths.under(run_dir(spark, "transform-replay"), TRANSFORM_OUTPUT)
     drain(start_transform(record_stream(spark, folder), second))
     return spark.read.schema(TRANSFORM_OUTPUT_SCHEMA).parquet(second.output)
 
@@ -114,21 +114,21 @@ def transform_wire_job(spark: SparkSession, folder: str, topic: str = "input-top
 
 def tagged_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both merge inputs, wrap each value in a JSON envelope, union, write."""
-    paths = JobPaths.under(run_dir(spark, "merge"))
+    paths = JobPaths.under(run_dir(spark, "merge"), MERGE_OUTPUT)
     drain(start_merge(_merge_feed(spark, folder), paths))
     return spark.read.parquet(paths.output).select(*jobs.MERGE_COLUMNS)
 
 
 def window_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream orders and payments, pair them within 5 s, write the pairs."""
-    paths = JobPaths.under(run_dir(spark, "join"))
+    paths = JobPaths.under(run_dir(spark, "join"), JOIN_OUTPUT)
     drain(start_join(*_join_feeds(spark, folder), paths))
     return spark.read.schema(JOIN_OUTPUT_SCHEMA).parquet(paths.output)
 
 
 def window_join_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     """The join job stamping each pair with the wall-clock time it is made."""
-    paths = JobPaths.under(run_dir(spark, "join-wall-clock"))
+    paths = JobPaths.under(run_dir(spark, "join-wall-clock"), JOIN_OUTPUT)
     drain(start_join(*_join_feeds(spark, folder), paths, clock=F.current_timestamp()))
     return spark.read.schema(JOIN_OUTPUT_SCHEMA).parquet(paths.output)
 
@@ -137,8 +137,8 @@ def _start_all(spark: SparkSession, folder: str, base: str,
                topics: dict[str, tuple[list[str], str]]) -> dict[str, tuple[StreamingQuery, JobPaths]]:
     started = {}
     for name in ("transform", "merge", "join"):
-        paths = JobPaths.under(f"{base}/{name}")
-        inputs, _ = topics[name]
+        inputs, output = topics[name]
+        paths = JobPaths.under(f"{base}/{name}", output)
         if name == "transform":
             q = start_transform(record_stream(spark, folder), paths, inputs[0])
         elif name == "merge":
@@ -183,7 +183,7 @@ def stream_progress_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def tap_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and null keys seen at each tap of the merge (inputs and merged)."""
-    paths = JobPaths.under(run_dir(spark, "merge-taps"))
+    paths = JobPaths.under(run_dir(spark, "merge-taps"), MERGE_OUTPUT)
     q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
     drain(q)
     return tap_report(spark, [q]).select("tap", "rows", "null_keys")
@@ -191,22 +191,23 @@ def tap_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def tap_distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-null keys at each tap of the merge."""
-    paths = JobPaths.under(run_dir(spark, "merge-taps"))
+    paths = JobPaths.under(run_dir(spark, "merge-taps"), MERGE_OUTPUT)
     q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
     drain(q)
     return tap_report(spark, [q]).select("tap", "distinct_keys")
 
 
 def start_merge_by_key(feed: DataFrame, topics, partitions: int, base: str,
-                       name: str = "merge-by-key") -> StreamingQuery:
+                       name: str = "merge-by-key", output_topic: str = MERGE_OUTPUT) -> StreamingQuery:
     """Start the merge stream writing key-partitioned files under ``base``.
 
     Each micro-batch is written as one file per output partition, records of
-    an input partition in offset order, to ``base/output/batch_id=N``, so a
-    replayed batch overwrites its own earlier attempt.  The checkpoint is
-    ``base/checkpoint``; starting again on it resumes after the last batch.
+    an input partition in offset order, to
+    ``base/topics/<output topic>/batch_id=N``, so a replayed batch overwrites
+    its own earlier attempt.  The checkpoint is ``base/checkpoint``; starting
+    again on it resumes after the last batch.
     """
-    out = f"{base}/output"
+    out = f"{base}/topics/{output_topic}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         pos = [F.col("source"), F.col("partition"), F.col("offset")]
@@ -224,8 +225,8 @@ def stream_merge_by_key(spark: SparkSession, folder: str) -> DataFrame:
     n = catalog_partition_count(spark, folder, MERGE_OUTPUT)
     base = run_dir(spark, "merge-by-key")
     drain(start_merge_by_key(_merge_feed(spark, folder), MERGE_INPUTS, n, base))
-    return spark.read.parquet(f"{base}/output").select("source", "partition", "offset", "key", "data", "envelope",
-                                                       "out_partition")
+    return spark.read.parquet(f"{base}/topics/{MERGE_OUTPUT}").select(
+        "source", "partition", "offset", "key", "data", "envelope", "out_partition")
 
 
 def start_request_ingest(requests: DataFrame, base: str, name: str = "request-ingest",
@@ -288,7 +289,7 @@ def output_listener_job(spark: SparkSession, folder: str) -> DataFrame:
     The output topic is the folder the transform job writes; a record there
     is addressed by the input position it came from, which is unique.
     """
-    transform_paths = JobPaths.under(run_dir(spark, "transform"))
+    transform_paths = JobPaths.under(run_dir(spark, "transform"), TRANSFORM_OUTPUT)
     drain(start_transform(record_stream(spark, folder), transform_paths))
     base = run_dir(spark, "output-listeners")
     inputs = dedup(record_stream(spark, folder, TRANSFORM_INPUT))
@@ -314,7 +315,7 @@ def join_result_listener_job(spark: SparkSession, folder: str) -> DataFrame:
     Pairs are placed in the output topic's partitions by key; offsets rise
     with the listener's micro-batches and, inside one, with event time.
     """
-    join_paths = JobPaths.under(run_dir(spark, "join"))
+    join_paths = JobPaths.under(run_dir(spark, "join"), JOIN_OUTPUT)
     drain(start_join(*_join_feeds(spark, folder), join_paths))
     n = catalog_partition_count(spark, folder, JOIN_OUTPUT)
     base = run_dir(spark, "join-listener")

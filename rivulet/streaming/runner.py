@@ -17,8 +17,10 @@ class JobPaths:
     checkpoint: str
 
     @classmethod
-    def under(cls, base: str) -> "JobPaths":
-        return cls(output=f"{base}/output", checkpoint=f"{base}/checkpoint")
+    def under(cls, base: str, topic: str | None = None) -> "JobPaths":
+        """Folders under ``base``; with ``topic`` the output is that topic's folder."""
+        output = f"{base}/topics/{topic}" if topic else f"{base}/output"
+        return cls(output=output, checkpoint=f"{base}/checkpoint")
 
 
 def start_files(df: DataFrame, name: str, paths: JobPaths, *, available_now: bool = True,

@@ -115,7 +115,7 @@ def test_merge_by_key_resumes_without_loss_or_repeats(spark, scratch):
     for i, rows in enumerate([first, second]):
         stage(records(spark, rows), scratch, f"in/part-{i}")
         drain(start_merge_by_key(read_records(spark, scratch + "/in/*", streaming=True), [t1, t2], 3, base))
-    out = spark.read.parquet(base + "/output")
+    out = spark.read.parquet(base + "/topics/merge-output-topic-1")
     assert out.count() == 51
     assert out.select("source", "partition", "offset").distinct().count() == 51
     assert out.where(F.col("key").isNotNull()).groupBy("key").agg(F.countDistinct("out_partition").alias("n")) \
