@@ -39,3 +39,32 @@ def test_since_time_keeps_late_records_after_the_start(spark):
                           ("t", 1, 0, "k", "d", 100)])
     got = sorted((r.partition, r.offset) for r in src.since_time(log, F.lit(at(4000))).collect())
     assert got == [(0, 1), (0, 2)]
+
+
+def test_all_streams_job_uses_configured_topics(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from rivulet.plans.streams import all_streams_job
+    folder = os.path.join(data_dir, "sf0.001")
+    topics = {"transform": (["merge-input-topic-1"], "elsewhere"),
+              "merge": (["input-topic", "merge-input-topic-2"], "merged-elsewhere"),
+              "join": (["join-input-topic-1", "join-input-topic-2"], "pairs")}
+    got = {r.pipeline: (r.input_topics, r.output_topic, r.rows_out) for r in all_streams_job(spark, folder, topics).collect()}
+    con = duckdb.connect()
+    n = dict(con.execute(f"""SELECT topic, count(*) FROM (SELECT DISTINCT topic, partition, "offset"
+                             FROM read_parquet('{folder}/topic_records.parquet')) GROUP BY topic""").fetchall())
+    assert got["transform"] == (["merge-input-topic-1"], "elsewhere", n["merge-input-topic-1"])
+    assert got["merge"] == (["input-topic", "merge-input-topic-2"], "merged-elsewhere",
+                            n["input-topic"] + n["merge-input-topic-2"])
+    assert got["join"][1] == "pairs"
+
+
+def test_null_keys_spread_over_partitions(spark):
+    from rivulet.operators.layout import key_partition
+    df = spark.range(300).select(F.lit(None).cast("string").alias("key"), F.col("id").alias("offset"))
+    parts = {r.p for r in df.select(key_partition(F.col("key"), 3, [F.col("offset")]).alias("p")).collect()}
+    assert parts == {0, 1, 2}
+    keyed = spark.createDataFrame([("a", i) for i in range(50)], "key STRING, offset BIGINT")
+    assert keyed.select(key_partition(F.col("key"), 3, [F.col("offset")]).alias("p")).distinct().count() == 1
