@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, simhash, unigram
+from rivulet.llm import bpe, decontaminate, licenses, pii, quality, simhash, toxicity, unigram
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +24,43 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: a third of them, by the checksum of the id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def labelled_texts(spark: SparkSession, folder: str, label: str, most: int) -> tuple[list[str], list[int]]:
+    """Whole texts and labels for training: up to ``most`` rows of either label, chosen by a hash of the id.
+
+    Held-out documents are never among them.  The bound keeps what the driver
+    trains on the same size however large the tables are.
+    """
+    marks = read(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    order = F.xxhash64("doc_id")
+    ids = [marks.where(F.col(label) == value).select("doc_id", F.col(label).alias("label")).distinct()
+           .orderBy(order, "doc_id").limit(most) for value in (0, 1)]
+    rows = read(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(ids[0].union(ids[1])), "doc_id") \
+        .orderBy(order, "doc_id", "label").collect()
+    return [r.text or "" for r in rows], [r.label for r in rows]
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document from 0 to 1; 0.7 and more counts as toxic."""
+    texts, labels = labelled_texts(spark, folder, "toxic", 2000)
+    model = toxicity.train([t.encode() for t in texts], labels)
+    score = toxicity.score(spark, F.col("text"), model)
+    return read(spark, folder, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document from 0 to 1; 0.5 and more counts as good."""
+    model = quality.train(*labelled_texts(spark, folder, "quality", 1500))
+    score = quality.score(spark, F.col("text"), model)
+    return read(spark, folder, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents by SimHash of 4-word shingles, at most 4 bits apart."""
     return simhash.near_duplicates(read(spark, folder, "documents"), words=4, max_bits=4)
@@ -52,3 +89,25 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     pieces = unigram.read_pieces(tokenizer("piece_bpe_32k.model"))
     return read(spark, folder, "documents").select(
         "doc_id", unigram.count_tokens(spark, F.col("text"), pieces).alias("n_tokens"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of each document."""
+    places = licenses.license_places(read(spark, folder, "documents"))
+    base = lambda column: F.when(F.col("exact"), F.col(column))
+    names = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")
+    return places.groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"), F.count(base("label")).alias("n_base"),
+        F.min(base("first_word")).alias("first_word"), F.max(base("first_word")).alias("last_word"),
+        names(base("label")).alias("base_labels"), names(F.col("label")).alias("labels"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts of the four common kinds and all spans."""
+    found = pii.personal_spans(read(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    join = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select("doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
+                        F.sha2(join(F.filter("spans", lambda s: s.rank < 4)).cast("binary"), 256).alias("base_sha256"),
+                        join(F.col("spans")).alias("spans"))
