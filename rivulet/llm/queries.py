@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, licenses, pii, quality, simhash, toxicity, unigram
+from rivulet.llm import bpe, decontaminate, licenses, pii, quality, repeats, simhash, toxicity, unigram, vectors
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,10 +53,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def quality_column(spark: SparkSession, folder: str) -> Column:
+    """Quality of the column ``text``, as the folder's labels teach it."""
+    return quality.score(spark, F.col("text"), quality.train(*labelled_texts(spark, folder, "quality", 1500)))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document from 0 to 1; 0.5 and more counts as good."""
-    model = quality.train(*labelled_texts(spark, folder, "quality", 1500))
-    score = quality.score(spark, F.col("text"), model)
+    score = quality_column(spark, folder)
     return read(spark, folder, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -75,13 +79,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def encoded(docs: DataFrame) -> DataFrame:
+    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256``: byte-level BPE ids and digests of a round trip."""
+    spark, tokens = docs.sparkSession, bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    return docs.select("doc_id", bpe.encode(spark, F.col("text"), tokens).alias("ids")).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(spark, F.col("ids"), tokens), 256).alias("decoded_sha256"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of each document and the bytes they decode to, as digests."""
-    tokens = bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
-    coded = read(spark, folder, "documents").select("doc_id", bpe.encode(spark, F.col("text"), tokens).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(bpe.decode(spark, F.col("ids"), tokens), 256).alias("decoded_sha256"))
+    return encoded(read(spark, folder, "documents")).drop("ids")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +120,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
                         F.sha2(join(F.filter("spans", lambda s: s.rank < 4)).cast("binary"), 256).alias("base_sha256"),
                         join(F.col("spans")).alias("spans"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of equally labelled embeddings with a cosine of 0.93 or more."""
+    return vectors.near_vectors(read(spark, folder, "embeddings"), 0.93)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    return repeats.without_repeats(read(spark, folder, "documents"), 100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components, cut
-from rivulet.llm.tiles import tiles
+from rivulet.llm.tiles import spanning, tiles
 
 SEED = 42
 TILE = 2048
@@ -52,34 +52,12 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
         for left, right in zip(batch.column("left"), batch.column("right")):
             a = left.values.to_numpy(zero_copy_only=False)
             b = right.values.to_numpy(zero_copy_only=False) if len(right) else a
-            out.append(spanning(a, b, max_bits))
+            near = np.bitwise_count((a[:, None] ^ b[None, :]).view("u8")) <= max_bits
+            out.append(spanning(near, a, b))
         edges = np.concatenate(out) if out else np.empty((0, 2), "i8")
         yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
 
 
-def spanning(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
-    """Rows ``(x, y)`` that join the same members as all pairs of ``a`` and ``b`` within ``max_bits`` bits."""
-    near = np.bitwise_count((a[:, None] ^ b[None, :]).view("u8")) <= max_bits
-    left = np.ones(len(a), bool)
-    fresh = np.ones(len(b), bool)
-    found = []
-    while left.any():  # breadth first over the near matrix, one component after the other
-        start = int(np.argmax(left))
-        wave, root = np.array([start]), a[start]
-        left[start] = False
-        while len(wave):
-            reach = np.flatnonzero(near[wave].any(0) & fresh)
-            fresh[reach] = False
-            found.append(b[reach])
-            found.append(np.full(len(reach), root))
-            wave = np.flatnonzero(near[:, reach].any(1) & left) if len(reach) else reach
-            left[wave] = False
-            found.append(a[wave])
-            found.append(np.full(len(wave), root))
-    edges = np.stack([np.concatenate(found[::2]), np.concatenate(found[1::2])], 1)
-    return edges[edges[:, 0] != edges[:, 1]]
-
-
 def link_fingerprints(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
     """Links ``a, b`` connecting all distinct fingerprints within ``max_bits`` bits of each other.
 

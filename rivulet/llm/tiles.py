@@ -7,6 +7,7 @@ sees more than two chunks at once and no pair of members becomes a row.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,24 @@ def tiles(members: DataFrame, key: list[str], item: str, size: int) -> DataFrame
                  .groupBy(*key, "tile")
                  .agg(F.collect_list(F.when(F.col("_first"), F.col(item))).alias("left"),
                       F.collect_list(F.when(~F.col("_first"), F.col(item))).alias("right")))
+
+
+def spanning(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Rows ``(x, y)`` that connect the same members as all pairs marked in ``near``, one per member at most.
+
+    ``near`` has a row for each member of ``a`` and a column for each of ``b``.
+    """
+    left, fresh = near.any(1), np.ones(len(b), bool)
+    found = [np.empty((0, 2), a.dtype)]
+    while left.any():  # breadth first, one component after the other
+        start = int(np.argmax(left))
+        wave, root = np.array([start]), a[start]
+        left[start] = False
+        while len(wave):
+            reach = np.flatnonzero(near[wave].any(0) & fresh)
+            fresh[reach] = False
+            wave = np.flatnonzero(near[:, reach].any(1) & left)
+            left[wave] = False
+            found += [np.stack([x, np.full(len(x), root)], 1) for x in (b[reach], a[wave])]
+    edges = np.concatenate(found)
+    return edges[edges[:, 0] != edges[:, 1]]

@@ -7,7 +7,8 @@ import numpy as np
 import xxhash
 
 from rivulet.llm.components import components
-from rivulet.llm.simhash import near_duplicates, simhash, spanning
+from rivulet.llm.simhash import near_duplicates, simhash
+from rivulet.llm.tiles import spanning
 from tests.llm.odd_texts import ODD
 
 
@@ -70,7 +71,7 @@ def test_tile_links_connect_what_all_pairs_connect():
         both = np.concatenate([a, b])
         near = np.bitwise_count((a[:, None] ^ b[None, :]).view("u8")) <= 1
         want = reach(60, lambda i, j: both[i] == both[j] or i < 30 <= j and near[i, j - 30] or j < 30 <= i and near[j, i - 30])
-        links = {frozenset(map(int, e)) for e in spanning(a, b, 1)}
+        links = {frozenset(map(int, e)) for e in spanning(near, a, b)}
         got = reach(60, lambda i, j: both[i] == both[j] or frozenset((int(both[i]), int(both[j]))) in links)
         assert got == want
 
