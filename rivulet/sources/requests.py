@@ -7,9 +7,9 @@ booleans become their JSON text; extra fields are ignored.  Everything else
 is rejected with the first reason that applies, in this order:
 ``unknown_route``, ``not_json_object``, ``missing_field``, ``bad_type``.
 
-The body is parsed once into a Spark VARIANT with ``try_parse_json``; its
-shape is read with ``schema_of_variant`` and the fields with
-``variant_get``.  All of it runs in the JVM, row by row, with no shuffle.
+The body is parsed into a Spark VARIANT with ``try_parse_json``; its shape is
+read with ``schema_of_variant`` and the fields with ``variant_get``.  Numbers
+are put in quotes first, which keeps their text as it was sent.  All of it runs in the JVM, row by row, with no shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ DEFAULT_ROUTES = {
     "/api/join/topic2": "join-input-topic-2",
 }
 
-REASONS = ["unknown_route", "not_json_object", "missing_field", "bad_type"]
+# What stands before a number (complete strings, and text without quotes and
+# digits), and the number, from the end of the match before.
+_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def route_topic(route: Column, routes: dict[str, str] | None = None) -> Column:
@@ -47,14 +49,16 @@ def classify_requests(df: DataFrame, routes: dict[str, str] | None = None,
     null for a rejected one.
     """
     b = F.col(body)
-    parsed = df.withColumn("_v", F.try_parse_json(b))
+    # The parser stops after the first complete value.  Only a body that is one
+    # value and nothing else is valid both as the sole element of an array and
+    # as the value of a field.
+    whole = (F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}"))).isNotNull())
+    parsed = df.withColumn("_v", F.when(whole, F.try_parse_json(F.regexp_replace(b, _NUMBER, '$1"$2"'))))
     shape = F.expr("schema_of_variant(_v)")
     key_kind = F.expr("schema_of_variant(variant_get(_v, '$.key'))")
     msg_kind = F.expr("schema_of_variant(variant_get(_v, '$.message'))")
-    # try_parse_json stops after the first complete value; text after the
-    # closing brace makes the body something other than one JSON object.
-    one_object = (F.col("_v").isNotNull() & shape.startswith("OBJECT")
-                  & b.rlike(r"\}\s*$"))
+    one_object = F.col("_v").isNotNull() & shape.startswith("OBJECT")
 
     def missing(kind: Column) -> Column:
         return kind.isNull() | (kind == "VOID")
