@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +19,50 @@ from rivulet.operators.sequence import number_within, offset_chunk
 from rivulet.sources.topics import RECORD_SCHEMA
 
 
-def assign_positions(df: DataFrame, catalog: DataFrame, order: str, *, chunk_size: int = 1 << 16) -> DataFrame:
+def assign_positions(df: DataFrame, catalog: DataFrame, order: str, *, chunk_size: int = 1 << 16,
+                     ends: DataFrame | None = None) -> DataFrame:
     """Give each row a ``partition`` by key and an ``offset`` by ``order``.
 
     The partition count of each topic comes from the catalog (one row per
     topic, broadcast after a size check).  Equal keys of a topic share a
     partition; null keys are spread by ``order``.  Offsets are 0, 1, 2, ...
-    per topic partition in ``order``, numbered in chunks of ``order`` so a
-    hot partition is numbered by many tasks.
+    per topic partition in ``order``; with ``ends`` (``topic, partition, end``)
+    they go on from there.  Rows are numbered in chunks of ``order`` so a hot
+    partition is numbered by many tasks; the chunks divide the range of
+    ``order`` in the data by the number of rows, whatever its spacing.
     """
+    low, high, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    width = max(1, -(-(high - low + 1) * chunk_size // n)) if n else 1
     counts = bounded_broadcast(catalog.select("topic", "partitions"))
     d = df.join(counts, "topic")
     d = d.withColumn("partition", key_partition(F.col("key"), F.col("partitions"), [F.col(order)])).drop("partitions")
-    return number_within(d, ["topic", "partition"], [order],
-                         [offset_chunk(order, chunk_size)], out="offset")
+    placed = number_within(d, ["topic", "partition"], [order],
+                           [offset_chunk(F.col(order) - F.lit(low), width)], out="offset")
+    if ends is None:
+        return placed
+    return (placed.join(bounded_broadcast(ends), ["topic", "partition"], "left")
+                  .withColumn("offset", F.col("offset") + F.coalesce("end", F.lit(0))).drop("end"))
+
+
+def log_ends(spark: SparkSession, path: str) -> DataFrame | None:
+    """``topic, partition, end``: the next offset of each partition published under ``path``, if any is."""
+    try:
+        present = spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return present.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
 
 
 def publish(df: DataFrame, catalog: DataFrame, path: str, order: str, mode: str = "append") -> None:
     """Write rows ``topic, key, value, timestamp`` (plus ``order``) as topic logs.
 
-    Each topic lands in its own folder ``path/topic=NAME``.
+    Each topic lands in its own folder ``path/topic=NAME``.  Appending goes on
+    from the offsets that are there; one writer at a time may publish to a path.
     """
-    assign_positions(df, catalog, order).write.mode(mode).partitionBy("topic").parquet(path)
+    ends = log_ends(df.sparkSession, path) if mode == "append" else None
+    assign_positions(df, catalog, order, ends=ends).write.mode(mode).partitionBy("topic").parquet(path)
 
 
 def read_topics(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
