@@ -39,19 +39,20 @@ def read_table(spark: SparkSession, folder: str, name: str, *, streaming: bool =
                schema: StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``{folder}/{name}.parquet``.
 
-    As a stream the folder is watched and only files matching the table's
-    name are taken, so new files dropped next to it are picked up; a stream
-    needs a fixed schema, taken from ``schema`` or from the current file.
+    The table may be one file or a folder of files.  As a stream, files added
+    to that folder later are picked up; a stream needs a fixed schema, taken
+    from ``schema`` or from the files present.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if not streaming:
         return spark.read.parquet(path)
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A stream source takes a single file only by a pattern; this one matches the table alone.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_records(spark: SparkSession, path: str, *, streaming: bool = False,
@@ -65,11 +66,6 @@ def read_records(spark: SparkSession, path: str, *, streaming: bool = False,
     return reader.parquet(path)
 
 
-def as_records(df: DataFrame) -> DataFrame:
-    """Project any frame with the record columns onto the record frame, in order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields])
-
-
 def select_topics(df: DataFrame, topics: Iterable[str] | str) -> DataFrame:
     """Keep the records of the listed topics; names match exactly.
 
@@ -94,14 +90,18 @@ def unique_records(df: DataFrame, position: list[str] | None = None) -> DataFram
 
 
 def unique_records_stream(df: DataFrame, position: list[str] | None = None,
-                          horizon: str = "1 hour") -> DataFrame:
-    """Streaming form of :func:`unique_records` with bounded state.
-
-    Copies are matched on position while they arrive within ``horizon`` of
-    the first one, measured on the micro-batch clock.  Event time plays no
-    part, so late or early-stamped records are never dropped, and state is
-    evicted once the horizon has passed.
+                          horizon: str | None = None) -> DataFrame:
+    """Streaming form of :func:`unique_records`: each position is emitted once.
+
+    However late a copy is delivered, and after any number of restarts, it is
+    recognised: the state store keeps every position seen, on disk with the
+    library's session defaults.  Event time plays no part, so late or
+    early-stamped records are never dropped.  Where copies are known to come
+    soon, ``horizon`` (such as ``"6 hours"``, on the micro-batch clock) lets
+    older positions be forgotten; a copy after that is a new record.
     """
+    if horizon is None:
+        return df.dropDuplicates(position or POSITION)
     arrival = "_rivulet_arrival"
     return (df.withColumn(arrival, F.current_timestamp())
               .withWatermark(arrival, horizon)
@@ -109,7 +109,7 @@ def unique_records_stream(df: DataFrame, position: list[str] | None = None,
               .drop(arrival))
 
 
-def dedup(df: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def dedup(df: DataFrame, horizon: str | None = None) -> DataFrame:
     """:func:`unique_records` for batches, :func:`unique_records_stream` for streams."""
     return unique_records_stream(df, horizon=horizon) if df.isStreaming else unique_records(df)
 

@@ -59,15 +59,11 @@ def python_handler_reasons(handler: Callable[[object, object], None],
     return run
 
 
-def split_delivery(batch: DataFrame, *, message: str = "value",
-                   handler: Callable[[Column, Column], Column] = null_field_handler,
-                   python_handler: Callable[[object, object], None] | None = None,
-                   retries: int = DEFAULT_RETRIES) -> tuple[DataFrame, DataFrame]:
-    """Split records into ``(delivered, dead_letters)`` by the handler's verdict.
-
-    Delivered rows are ``topic, partition, offset, key, message, line``; dead
-    letters keep the record's columns and add ``reason``.
-    """
+def verdicts(batch: DataFrame, *, message: str = "value",
+             handler: Callable[[Column, Column], Column] = null_field_handler,
+             python_handler: Callable[[object, object], None] | None = None,
+             retries: int = DEFAULT_RETRIES) -> DataFrame:
+    """The records with a ``reason``, null for those the handlers accept."""
     checked = batch.withColumn("reason", handler(F.col("key"), F.col(message)))
     if python_handler is not None:
         fields = checked.schema.fields
@@ -76,6 +72,15 @@ def split_delivery(batch: DataFrame, *, message: str = "value",
         tried = accepted.mapInPandas(python_handler_reasons(python_handler, retries), schema=out_schema)
         tried = tried.withColumnRenamed("message", message)
         checked = checked.where(F.col("reason").isNotNull()).unionByName(tried.select(*[f.name for f in fields]))
+    return checked
+
+
+def split_delivery(checked: DataFrame, message: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Split records with a ``reason`` into ``(delivered, dead_letters)``.
+
+    Delivered rows are ``topic, partition, offset, key, message, line``; dead
+    letters keep the record's columns and the reason.
+    """
     delivered = (checked.where(F.col("reason").isNull())
                         .select("topic", "partition", "offset", "key", F.col(message).alias("message"))
                         .withColumn("line", audit_line(F.col("key"), F.col("message"), F.col("topic"),
@@ -84,27 +89,29 @@ def split_delivery(batch: DataFrame, *, message: str = "value",
     return delivered, dead
 
 
-def listener_handler(out: str, dead_letters: str, *, write_attempts: int = 3,
+def listener_handler(out: str, dead_letters: str, *, write_attempts: int = 3, message: str = "value",
                      **kw) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing delivered rows and dead letters apart.
 
-    A failed write of a micro-batch is retried up to ``write_attempts``
-    times; each attempt overwrites the batch's folders, so retries and
+    The handlers' verdicts are written first, next to the dead letters, and
+    both tables are made from them, so a record is handled once and stands in
+    one table.  A failed write of those tables is retried up to
+    ``write_attempts`` times; each attempt overwrites the batch's folders, so retries and
     replays leave one copy.  A record the handler refuses never stops
     delivery of the others.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            delivered, dead = split_delivery(batch, **kw)
-            for attempt in range(1, write_attempts + 1):
-                try:
-                    overwrite_batch(delivered, out, batch_id)
-                    overwrite_batch(dead, dead_letters, batch_id)
-                    break
-                except Exception:
-                    if attempt == write_attempts:
-                        raise
-        finally:
-            batch.unpersist()
+        checked = verdicts(batch, message=message, **kw)
+        path = f"{dead_letters}-verdicts"
+        overwrite_batch(checked, path, batch_id)
+        written = batch.sparkSession.read.schema(checked.schema).parquet(f"{path}/batch_id={batch_id}")
+        delivered, dead = split_delivery(written, message)
+        for attempt in range(1, write_attempts + 1):
+            try:
+                overwrite_batch(delivered, out, batch_id)
+                overwrite_batch(dead, dead_letters, batch_id)
+                break
+            except Exception:
+                if attempt == write_attempts:
+                    raise
     return handle
