@@ -22,6 +22,8 @@ on the watermarked timestamps lets Spark evict state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,12 +86,6 @@ def _side(df: DataFrame, prefix: str, within_ms: int, bucket_ms: int, spread: bo
 
 SALT = "_salt"
 
-# A sensible explicit salting threshold: a time bucket of one key with more
-# left records than this is split into salts, the right records of that
-# bucket copied to every salt.
-DEFAULT_SKEW_ROWS = 1_000_000
-
-
 def hot_buckets(left: DataFrame, bucket_ms: int, skew_rows: int) -> DataFrame:
     """``(key, bucket, salts)`` for buckets with more than ``skew_rows`` left records.
 
@@ -182,14 +178,18 @@ PAIR_COLUMNS = ["key", "left_partition", "left_offset", "right_partition", "righ
                 "left_value", "right_value", "left_timestamp", "right_timestamp", "gap_ms"]
 
 
-def combine_pairs(pairs: DataFrame, style: str = "json", clock: Column | None = None) -> DataFrame:
+def combine_pairs(pairs: DataFrame, style: str = "json", clock: Column | None = None,
+                  joiner: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Turn joined pairs into output records: key, value envelope, timestamp.
 
     The envelope holds the left value, the right value and a join time in
     epoch ms.  ``clock`` defaults to the pair's event time (the later of the
     two timestamps), which makes the output reproducible; pass
     ``F.current_timestamp()`` for the wall-clock time the pair is produced.
+    A ``joiner`` makes ``value`` from the left and the right value instead.
     """
+    if joiner is not None:
+        return pairs.withColumn("value", joiner(F.col("left_value"), F.col("right_value")))
     when = epoch_millis(clock if clock is not None else F.col("timestamp"))
     return pairs.withColumn("value", pair_envelope(F.col("left_value"), F.col("right_value"), when, style))
 

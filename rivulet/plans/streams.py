@@ -8,6 +8,8 @@ stops cleanly, and returns a batch read of what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,7 @@ from rivulet.sources.topics import RECORD_SCHEMA, dedup, read_table, select_topi
 from rivulet.sources.wire import WIRE_SCHEMA_DDL
 from rivulet.streaming import jobs
 from rivulet.streaming.listeners import listener_handler
-from rivulet.streaming.progress import progress_report, tap_report
+from rivulet.streaming.progress import progress_report, recorded, tap_report
 from rivulet.streaming.runner import JobPaths, drain, overwrite_batch, start_batches, start_files
 
 TRANSFORM_OUTPUT_SCHEMA = "source_partition INT, source_offset BIGINT, key STRING, value STRING, timestamp TIMESTAMP"
@@ -37,6 +39,10 @@ JOIN_OUTPUT_SCHEMA = ("key STRING, left_partition INT, left_offset BIGINT, right
 # arrival order instead of one batch holding everything.
 MAX_FILES_PER_TRIGGER = 1000
 
+# How far a join record may lie behind the newest one and still find partners.
+# Producer clocks run days behind; state older than this is evicted.
+JOIN_LATENESS_MS = 14 * 24 * 3600 * 1000
+
 
 def record_stream(spark: SparkSession, folder: str, topics=None,
                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -67,8 +73,10 @@ def start_merge(feed: DataFrame, paths: JobPaths, topics=MERGE_INPUTS, name: str
 
 
 def start_join(left: DataFrame, right: DataFrame, paths: JobPaths, name: str = "join",
-               within_ms: int = 5000, clock: Column | None = None) -> StreamingQuery:
-    return start_files(jobs.join_stream(left, right, within_ms, clock=clock), name, paths)
+               within_ms: int = 5000, clock: Column | None = None, lateness_ms: int = JOIN_LATENESS_MS,
+               joiner: Callable[[Column, Column], Column] | None = None) -> StreamingQuery:
+    return start_files(jobs.join_stream(left, right, within_ms, lateness_ms=lateness_ms, clock=clock, joiner=joiner),
+                       name, paths)
 
 
 def _merge_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,26 +183,29 @@ def all_streams_job(spark: SparkSession, folder: str,
 def stream_progress_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch of the three running pipelines: rows, state, late drops, rate."""
     topics = pipeline_topics(load(spark, folder, TOPIC_CATALOG))
-    started = _start_all(spark, folder, run_dir(spark, "progress"), topics)
-    queries = [q for q, _ in started.values()]
-    drain(*queries)
-    return progress_report(spark, queries)
+    with recorded(spark) as log:
+        started = _start_all(spark, folder, run_dir(spark, "progress"), topics)
+        queries = [q for q, _ in started.values()]
+        drain(*queries)
+        return progress_report(spark, log, queries)
 
 
 def tap_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and null keys seen at each tap of the merge (inputs and merged)."""
     paths = JobPaths.under(run_dir(spark, "merge-taps"), MERGE_OUTPUT)
-    q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
-    drain(q)
-    return tap_report(spark, [q]).select("tap", "rows", "null_keys")
+    with recorded(spark) as log:
+        q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
+        drain(q)
+        return tap_report(spark, log, [q]).select("tap", "rows", "null_keys")
 
 
 def tap_distinct_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct non-null keys at each tap of the merge."""
     paths = JobPaths.under(run_dir(spark, "merge-taps"), MERGE_OUTPUT)
-    q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
-    drain(q)
-    return tap_report(spark, [q]).select("tap", "distinct_keys")
+    with recorded(spark) as log:
+        q = start_merge(_merge_feed(spark, folder), paths, name="merge-taps", taps=True)
+        drain(q)
+        return tap_report(spark, log, [q]).select("tap", "distinct_keys")
 
 
 def start_merge_by_key(feed: DataFrame, topics, partitions: int, base: str,

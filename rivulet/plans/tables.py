@@ -26,11 +26,6 @@ def load(spark: SparkSession, folder: str, name: str, streaming: bool = False, *
     return read_table(spark, folder, name, streaming=streaming, **kw)
 
 
-def catalog_partitions(catalog: DataFrame, topic: str) -> DataFrame:
-    """The one-row partition count of a topic."""
-    return catalog.where(catalog.topic == topic).select("partitions")
-
-
 def pipeline_topics(catalog: DataFrame) -> dict[str, tuple[list[str], str]]:
     """Input topics and output topic of each pipeline, as the catalog assigns them.
 

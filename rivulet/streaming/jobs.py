@@ -8,6 +8,8 @@ stream must reach.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,11 +66,12 @@ def merge_stream(feed: DataFrame, topics: list[str], style: str = "json", taps:
 
 def join_stream(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
                 lateness_ms: int | None = None, clock: Column | None = None,
-                style: str = "json") -> DataFrame:
+                style: str = "json", joiner: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """The join pipeline: windowed pairs rendered as output records.
 
     ``clock`` defaults to the pair's event time; pass
     ``F.current_timestamp()`` to stamp each pair with the time it is made.
+    A ``joiner`` computes the output value from the left and the right value.
     """
     pairs = joins.window_join(left, right, within_ms, lateness_ms=lateness_ms)
-    return joins.combine_pairs(pairs, style=style, clock=clock).select(*JOIN_COLUMNS)
+    return joins.combine_pairs(pairs, style=style, clock=clock, joiner=joiner).select(*JOIN_COLUMNS)

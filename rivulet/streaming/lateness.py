@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import joins
 from rivulet.streaming import jobs
-from rivulet.streaming.progress import consumed_batches, progress_report
+from rivulet.streaming.progress import consumed_batches, progress_report, recorded
 from rivulet.streaming.runner import JobPaths, drain, start_files
 
 PAIR_KEY = ["left_partition", "left_offset", "right_partition", "right_offset"]
@@ -31,9 +31,11 @@ def late_loss(spark: SparkSession, left: DataFrame, right: DataFrame,
     micro-batch with ``rows_dropped_by_watermark``, joined with the pairs
     lost in that batch (pair columns null when it lost none).
     """
-    q = start_files(jobs.join_stream(left.drop(arrival), right.drop(arrival), within_ms,
-                                     lateness_ms=lateness_ms), "join-late-loss", paths)
-    drain(q)
+    with recorded(spark) as log:
+        q = start_files(jobs.join_stream(left.drop(arrival), right.drop(arrival), within_ms,
+                                         lateness_ms=lateness_ms), "join-late-loss", paths)
+        drain(q)
+        consumed, batches = consumed_batches(log, q), progress_report(spark, log, [q])
     made = spark.read.schema(
         "key STRING, left_partition INT, left_offset BIGINT, right_partition INT, right_offset BIGINT"
     ).parquet(paths.output).select(*PAIR_KEY).distinct()
@@ -48,10 +50,9 @@ def late_loss(spark: SparkSession, left: DataFrame, right: DataFrame,
                     .withColumn("arrival_batch", F.greatest("_la", "_ra"))
                     .select("arrival_batch", "key", *PAIR_KEY, "left_timestamp", "right_timestamp", "gap_ms"))
     # The n-th micro-batch that took input delivered arrival batch n.
-    arrivals = spark.createDataFrame([(b, i) for i, b in enumerate(consumed_batches(q))],
+    arrivals = spark.createDataFrame([(b, i) for i, b in enumerate(consumed)],
                                      "batch_id BIGINT, arrival_batch INT")
-    batches = (progress_report(spark, [q])
-               .select("batch_id", "input_rows", "rows_dropped_by_watermark"))
+    batches = batches.select("batch_id", "input_rows", "rows_dropped_by_watermark")
     return (batches.join(arrivals, "batch_id")
                    .join(lost, "arrival_batch", "left")
                    .drop("arrival_batch"))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+# The metric that counts the rows a job hands to its output folder.
+WRITTEN = "written"
+
+
 @dataclass
 class JobPaths:
     """Where one streaming job keeps its output and its checkpoint."""
@@ -32,7 +37,7 @@ def start_files(df: DataFrame, name: str, paths: JobPaths, *, available_now: boo
     ``available_now`` the query processes everything present and stops;
     otherwise it runs on a ``processing_time`` trigger until stopped.
     """
-    w = (df.writeStream.queryName(name).format(fmt).outputMode("append")
+    w = (df.observe(WRITTEN, F.count(F.lit(1)).alias("rows")).writeStream.queryName(name).format(fmt).outputMode("append")
            .option("checkpointLocation", paths.checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "100 milliseconds")
     return w.start(paths.output)
@@ -82,11 +87,3 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{path}/batch_id={batch_id}")
-
-
-def read_output(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Batch read of a job's output folder."""
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
