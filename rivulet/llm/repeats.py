@@ -28,13 +28,19 @@ SHARD_BYTES = 24 << 20  # text that one shard is meant to gather the stretches o
 ARRAY_BYTES = 1 << 20  # text in one suffix array
 
 
+def _words(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number, the first byte highest."""
+    word = text.astype("u8")
+    for shift in (1, 2, 4):
+        word = word[:-shift] << np.uint64(8 * shift) | word[shift:]
+    return word
+
+
 def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """First window and hash of each stretch: a run of windows that share the place of their anchor."""
     if len(text) < length:
         return np.empty(0, int), np.empty(0, "u8")
-    word = text.astype("u8")
-    for shift in (1, 2, 4):
-        word = word[:-shift] | word[shift:] << np.uint64(8 * shift)
+    word = _words(text)
     own = word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7)
     own = (own ^ own >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     # The upper half of the hash decides, then the place, which the lower half holds.
@@ -50,7 +56,7 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _pack(anchor: list[int], doc: list[int], start: list[int], texts: list[bytes]) -> bytes:
     head = np.array([anchor, doc, start, [len(t) for t in texts]], "u8")
-    return zstandard.compress(len(texts).to_bytes(8, "little") + head.tobytes() + b"".join(texts), 1)
+    return zstandard.compress(len(texts).to_bytes(8, "little") + head.tobytes() + b"".join(texts), 3)
 
 
 def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +142,7 @@ def _again(doc: np.ndarray, start: np.ndarray, sizes: np.ndarray, text: np.ndarr
     begins, counts = np.cumsum(sizes) - sizes, sizes - length + 1
     owner = np.repeat(np.arange(len(sizes)), counts)
     at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + begins[owner]
-    order, _ = suffix_array(text, at, 1, length)
+    order, _ = suffix_array(_words(np.r_[text, np.zeros(7, np.uint8)]), at, 8, length)
     new = common_prefixes(text, order, begins, counts, length) < length
     if len(new):
         new[0] = True

@@ -22,9 +22,8 @@ def suffix_array(rank: np.ndarray, at: np.ndarray, known: int, depth: int) -> tu
     # Ranks at later offsets are needed as far as any suffix reaches.
     while known < depth:
         step = min(known, depth - known)
-        reach = np.zeros(len(rank) + 1, "i4")
-        np.add.at(reach, at, 1)
-        np.add.at(reach, np.minimum(at + (depth - known - step) + 1, len(rank)), -1)
+        ends = np.minimum(at + (depth - known - step) + 1, len(rank))
+        reach = np.bincount(at, minlength=len(rank) + 1) - np.bincount(ends, minlength=len(rank) + 1)
         need = np.flatnonzero(np.cumsum(reach[:-1]) > 0)
         need = need[need + step < len(rank)]
         size = np.bincount(rank[need], minlength=len(rank) + 1)
