@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from rivulet.llm.workers import kept
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pre-tokens a Python worker remembers before it starts afresh, which bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -133,6 +134,17 @@ class Encoder(dict):
         return chain.from_iterable(map(self.__getitem__, self.split(text)))
 
 
+def join_tokens(tokens: list[bytes], ids: np.ndarray) -> bytes:
+    """The bytes that ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def _share(spark: SparkSession, tokens: list[bytes], pattern: str) -> tuple[Broadcast, str]:
+    """The vocabulary for the executors, and a name for the encoder that their workers make of it."""
+    return (spark.sparkContext.broadcast(tokens),
+            "bpe " + hashlib.sha256(repr((pattern, tokens)).encode()).hexdigest())
+
+
 def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column as ``array<int>``; null and empty texts give an empty array.
 
@@ -140,8 +152,7 @@ def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str
     ten thousand entries, sent to every executor once.  Text that looks like a
     special token is ordinary text.
     """
-    shared = spark.sparkContext.broadcast(tokens)
-    name = "bpe " + hashlib.sha256(repr((pattern, tokens)).encode()).hexdigest()
+    shared, name = _share(spark, tokens, pattern)
 
     @F.pandas_udf("array<int>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -151,12 +162,25 @@ def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str
     return of(F.coalesce(text, F.lit("")))
 
 
+def round_trip(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` as :func:`encode` gives them and ``decoded``, the bytes they stand for, in one pass over the texts."""
+    shared, name = _share(spark, tokens, pattern)
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = kept(name, lambda: Encoder(shared.value, pattern))
+        for texts in batches:
+            ids = [np.fromiter(encoder.encode(t), "i4") for t in texts]
+            back = [join_tokens(encoder.table.tokens, i) for i in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
+    return of(F.coalesce(text, F.lit("")))
+
+
 def decode(spark: SparkSession, ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that an ``array<int>`` column of ids stands for; null gives no bytes."""
     shared = spark.sparkContext.broadcast(tokens)
 
     @F.pandas_udf("binary")
     def of(arrays: pd.Series) -> pd.Series:
-        token = shared.value.__getitem__
-        return pd.Series([b"".join(map(token, a.tolist())) for a in arrays], dtype=object)
+        return pd.Series([join_tokens(shared.value, a) for a in arrays], dtype=object)
     return of(F.coalesce(ids, F.array().cast("array<int>")))

@@ -29,7 +29,7 @@ HIDDEN = 32
 AGAIN = " again"  # stands for a repeated word
 NEUTRAL = 8  # words without a vector added to each text
 BLOCK = 1 << 16  # words whose vectors are added up at once
-REMEMBERED = 1_000_000  # words a Python worker remembers before it starts afresh
+REMEMBERED = 200_000  # words a Python worker remembers before it starts afresh
 
 _words = re.compile(r"\w+|[^\w\s]+").findall
 

@@ -82,10 +82,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def encoded(docs: DataFrame) -> DataFrame:
     """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256``: byte-level BPE ids and digests of a round trip."""
     spark, tokens = docs.sparkSession, bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
-    return docs.select("doc_id", bpe.encode(spark, F.col("text"), tokens).alias("ids")).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("ids"), tokens), 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", bpe.round_trip(spark, F.col("text"), tokens).alias("r")).select("doc_id", "r.*")
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

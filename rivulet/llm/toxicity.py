@@ -25,7 +25,7 @@ WIDTH = 8  # numbers in a vector
 STRETCH = 40  # words that are averaged; a repeated word counts once
 NEUTRAL = 16  # words without effect added to each stretch, so that one word alone decides little
 GAIN = 30.0  # averages are small; this brings them to a scale that trains fast
-REMEMBERED = 1_000_000  # words a Python worker remembers before it starts afresh
+REMEMBERED = 500_000  # words a Python worker remembers before it starts afresh
 
 # ASCII letters and digits in lower case and all other characters' bytes stay; the rest separates words.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32

@@ -21,7 +21,7 @@ from rivulet.llm.workers import kept
 
 SPACE = "▁"  # stands for a space inside pieces
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
-REMEMBERED = 1_000_000  # words a Python worker remembers before it starts afresh
+REMEMBERED = 500_000  # words a Python worker remembers before it starts afresh
 
 
 def read_pieces(path: str) -> list[tuple[str, float]]:

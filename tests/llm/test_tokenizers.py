@@ -36,10 +36,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tokens, texts):
                                 mergeable_ranks={t: i for i, t in enumerate(tokens)})
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     coded = docs.withColumn("ids", bpe.encode(spark, F.col("text"), tokens))
-    for row in coded.withColumn("back", bpe.decode(spark, F.col("ids"), tokens)).collect():
+    both = coded.withColumn("back", bpe.decode(spark, F.col("ids"), tokens))
+    for row in both.withColumn("trip", bpe.round_trip(spark, F.col("text"), tokens)).collect():
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
-        assert bytes(row.back) == text.encode()
+        assert bytes(row.back) == bytes(row.trip.decoded) == text.encode() and row.trip.ids == row.ids
 
 
 def test_unigram_counts_equal_the_library(spark, texts):
