@@ -44,14 +44,17 @@ def tap_by_topic(df: DataFrame, topics: list[str]) -> DataFrame:
     return df
 
 
-def tap(df: DataFrame, name: str | Observation, key: Column | None = None) -> DataFrame:
+def tap(df: DataFrame, name: str | Observation, key: Column | None = None,
+        measures: dict[str, Column] | None = None) -> DataFrame:
     """Observe a stage of a pipeline under ``name``; rows pass unchanged.
 
+    ``measures`` names the aggregates to record instead of :func:`tap_metrics`.
+
     For a stream the metrics appear in each micro-batch's progress under
     ``observedMetrics[name]``; for a batch pass an ``Observation``.  Filters
     placed after a tap are not pushed past it, so filter first.
     """
-    return df.observe(name, *tap_metrics(key))
+    return df.observe(name, *([c.alias(n) for n, c in measures.items()] if measures else tap_metrics(key)))
 
 
 def delivery_report(records: DataFrame) -> DataFrame:

@@ -59,11 +59,12 @@ def records_after_commit(commits: DataFrame, records: DataFrame) -> DataFrame:
     """
     pos = committed_positions(commits).select(*GROUP_PARTITION, "position")
     reads = bounded_broadcast(unique_commits(commits).select("group_id", "topic").distinct())
-    rec = records.dropDuplicates(POSITION)
-    return (rec.join(reads, "topic")
-               .join(bounded_broadcast(pos), GROUP_PARTITION, "left")
-               .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-               .select("group_id", "topic", "partition", "offset", "key", "value", "timestamp"))
+    # What a group has read already goes before copies are looked for.
+    return (records.join(reads, "topic")
+                   .join(bounded_broadcast(pos), GROUP_PARTITION, "left")
+                   .where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
+                   .dropDuplicates(["group_id", *POSITION])
+                   .select("group_id", "topic", "partition", "offset", "key", "value", "timestamp"))
 
 
 def commit_rewinds(commits: DataFrame) -> DataFrame:
@@ -84,6 +85,18 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
                      (F.col("previous_max") - F.col("committed_offset")).alias("replayed_offsets")))
 
 
+def behind_stream_time(records: DataFrame, chunk_size: int = 1 << 16) -> DataFrame:
+    """Add ``behind_ms``: how far each record is stamped behind its partition's stream time.
+
+    Stream time is the greatest timestamp at lower offsets of the topic
+    partition; the first record of a partition has none and gets null.
+    """
+    timed = records.withColumn("_ms", F.unix_millis("timestamp"))
+    m = running_max_before(timed, ["topic", "partition"], ["offset"], "_ms",
+                           [offset_chunk("offset", chunk_size)], "_stream_ms", strictly_lower=True)
+    return m.withColumn("behind_ms", F.col("_stream_ms") - F.col("_ms")).drop("_ms", "_stream_ms")
+
+
 def late_records(records: DataFrame, delay_ms: int = 10_000, chunk_size: int = 1 << 16) -> DataFrame:
     """Records stamped more than ``delay_ms`` behind their partition's stream time.
 
@@ -98,11 +111,8 @@ def late_records(records: DataFrame, delay_ms: int = 10_000, chunk_size: int = 1
     already partitioned by position.
     """
     rec = records.dropDuplicates(POSITION)
-    narrow = rec.select(*POSITION, F.unix_millis("timestamp").alias("_ms"))
-    m = running_max_before(narrow, ["topic", "partition"], ["offset"], "_ms",
-                           [offset_chunk("offset", chunk_size)], "_stream_ms", strictly_lower=True)
-    late = (m.withColumn("behind_ms", F.col("_stream_ms") - F.col("_ms"))
-             .where(F.col("behind_ms") > F.lit(delay_ms))
-             .select(*POSITION, "behind_ms"))
+    late = (behind_stream_time(rec.select(*POSITION, "timestamp"), chunk_size)
+            .where(F.col("behind_ms") > F.lit(delay_ms))
+            .select(*POSITION, "behind_ms"))
     return (rec.join(late, POSITION)
                .select("topic", "partition", "offset", "key", "value", "timestamp", "behind_ms"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import consumers, health, joins, records, requests, streams, wire
+from rivulet.plans import consumers, health, joins, payments, records, requests, streams, traffic, wire
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -69,4 +69,9 @@ JOBS: dict[str, Job] = {
     "output_listener_job": streams.output_listener_job,
     "merge_listener_job": streams.merge_listener_job,
     "join_result_listener_job": streams.join_result_listener_job,
+    "traffic_monitor_job": traffic.traffic_monitor_job,
+    "order_payment_job": payments.order_payment_job,
+    "join_tap_report": payments.join_tap_report,
+    "join_lateness_plan": payments.join_lateness_plan,
+    "republished_join_job": payments.republished_join_job,
 }

@@ -39,10 +39,6 @@ JOIN_OUTPUT_SCHEMA = ("key STRING, left_partition INT, left_offset BIGINT, right
 # arrival order instead of one batch holding everything.
 MAX_FILES_PER_TRIGGER = 1000
 
-# How far a join record may lie behind the newest one and still find partners.
-# Producer clocks run days behind; state older than this is evicted.
-JOIN_LATENESS_MS = 14 * 24 * 3600 * 1000
-
 
 def record_stream(spark: SparkSession, folder: str, topics=None,
                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -73,7 +69,7 @@ def start_merge(feed: DataFrame, paths: JobPaths, topics=MERGE_INPUTS, name: str
 
 
 def start_join(left: DataFrame, right: DataFrame, paths: JobPaths, name: str = "join",
-               within_ms: int = 5000, clock: Column | None = None, lateness_ms: int = JOIN_LATENESS_MS,
+               within_ms: int = 5000, clock: Column | None = None, lateness_ms: int = jobs.JOIN_LATENESS_MS,
                joiner: Callable[[Column, Column], Column] | None = None) -> StreamingQuery:
     return start_files(jobs.join_stream(left, right, within_ms, lateness_ms=lateness_ms, clock=clock, joiner=joiner),
                        name, paths)

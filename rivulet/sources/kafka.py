@@ -39,7 +39,7 @@ def source_options(bootstrap: str, topics: Iterable[str], *, starting_offsets: s
     checkpoint replays everything.
     """
     opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": ",".join(sorted(set(topics))),
-            "startingOffsets": starting_offsets, "includeHeaders": "false"}
+            "startingOffsets": starting_offsets, "includeHeaders": "true"}
     if ending_offsets is not None:
         opts["endingOffsets"] = ending_offsets
     opts.update(extra or {})
@@ -54,24 +54,33 @@ def sink_options(bootstrap: str, *, extra: dict[str, str] | None = None) -> dict
 
 
 def from_kafka_frame(df: DataFrame) -> DataFrame:
-    """Connector rows to the record frame, decoding key and value as UTF-8."""
+    """Connector rows to the record frame, decoding key and value as UTF-8.
+
+    A ``timestamp`` header, as :func:`to_kafka_frame` writes it, is the event
+    time; without one the broker's own timestamp is.
+    """
+    time = F.col("timestamp")
+    if "headers" in df.columns:
+        sent = F.get(F.filter("headers", lambda h: h["key"] == "timestamp"), F.lit(0))["value"]
+        time = F.coalesce(F.timestamp_millis(sent.cast("string").try_cast("long")), time)
     return df.select(F.col("topic"), F.col("partition"), F.col("offset"),
                      decode_utf8(F.col("key")).alias("key"), decode_utf8(F.col("value")).alias("value"),
-                     F.col("timestamp"))
+                     time.alias("timestamp"))
 
 
-def to_kafka_frame(df: DataFrame, topic: str | None = None) -> DataFrame:
+def to_kafka_frame(df: DataFrame, topic: str | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """Records to the connector's write shape: ``topic``, ``key`` and ``value`` bytes.
 
     Equal keys land in the same broker partition by the producer's own key
     hash.  The connector cannot set a record timestamp, so event time
-    travels in a ``timestamp`` header as epoch milliseconds.
+    travels in a ``timestamp`` header as epoch milliseconds.  Columns named in
+    ``keep`` stay as they are.
     """
     t = F.lit(topic) if topic is not None else F.col("topic")
     ts_header = F.array(F.struct(F.lit("timestamp").alias("key"),
                                  encode_utf8(F.unix_millis("timestamp").cast("string")).alias("value")))
     return df.select(t.alias("topic"), encode_utf8(F.col("key")).alias("key"),
-                     encode_utf8(F.col("value")).alias("value"), ts_header.alias("headers"))
+                     encode_utf8(F.col("value")).alias("value"), ts_header.alias("headers"), *keep)
 
 
 def read_kafka(spark: SparkSession, bootstrap: str, topics: Iterable[str], *, streaming: bool = True,

@@ -20,6 +20,11 @@ from rivulet.sources import wire
 from rivulet.sources.topics import dedup, select_topics
 
 MERGE_COLUMNS = ["source", "partition", "offset", "key", "data", "envelope", "timestamp"]
+
+# How far a join record may lie behind the newest one and still find partners.
+# Producer clocks run days behind; state older than this is evicted.
+JOIN_LATENESS_MS = 14 * 24 * 3600 * 1000
+
 JOIN_COLUMNS = ["key", "left_partition", "left_offset", "right_partition", "right_offset", "value", "timestamp"]
 
 
@@ -66,12 +71,20 @@ def merge_stream(feed: DataFrame, topics: list[str], style: str = "json", taps:
 
 def join_stream(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
                 lateness_ms: int | None = None, clock: Column | None = None,
-                style: str = "json", joiner: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                style: str = "json", joiner: Callable[[Column, Column], Column] | None = None,
+                taps: tuple[str, str, str] | None = None, measures: dict[str, Column] | None = None) -> DataFrame:
     """The join pipeline: windowed pairs rendered as output records.
 
+    ``taps`` names observations of the left input, the right input (copies
+    removed, nulls still there) and the pairs, recording ``measures``.
+
     ``clock`` defaults to the pair's event time; pass
     ``F.current_timestamp()`` to stamp each pair with the time it is made.
     A ``joiner`` computes the output value from the left and the right value.
     """
-    pairs = joins.window_join(left, right, within_ms, lateness_ms=lateness_ms)
+    if taps:
+        left, right = (tap(dedup(side), name, measures=measures) for side, name in zip((left, right), taps))
+    pairs = joins.window_join(left, right, within_ms, lateness_ms=lateness_ms, dedup=not taps)
+    if taps:
+        pairs = tap(pairs, taps[2], measures=measures)
     return joins.combine_pairs(pairs, style=style, clock=clock, joiner=joiner).select(*JOIN_COLUMNS)

@@ -9,13 +9,14 @@ on the Spark driver and turned into small DataFrames.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from threading import Condition
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rivulet.streaming.runner import WRITTEN
 
@@ -120,6 +121,23 @@ def tap_rows(log: ProgressLog, query: StreamingQuery) -> list[tuple]:
     return rows
 
 
+def measure_report(spark: SparkSession, log: ProgressLog, query: StreamingQuery, taps: Iterable[str],
+                   combine: dict[str, str], schema: StructType) -> DataFrame:
+    """One row per tap with a caller's measures over all micro-batches.
+
+    ``combine`` says how each measure's figures add up: ``sum``, ``min`` or
+    ``max``; ``schema`` gives the measures' types.  A tap that nothing passed
+    has a sum of 0 and no minimum or maximum.
+    """
+    how = {"sum": sum, "min": lambda v: min(v, default=None), "max": lambda v: max(v, default=None)}
+    seen = [p.observedMetrics or {} for p in log.of(query)]
+    rows = []
+    for tap in taps:
+        found = [m[tap] for m in seen if tap in m]
+        rows.append((tap, *(how[combine[f.name]]([m[f.name] for m in found if m[f.name] is not None]) for f in schema)))
+    return spark.createDataFrame(rows, StructType([StructField("tap", StringType()), *schema.fields]))
+
+
 def tap_report(spark: SparkSession, log: ProgressLog, queries: list[StreamingQuery]) -> DataFrame:
     """Tap totals over all batches: rows, null keys and estimated distinct keys.
 
