@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import pair_audit_line
 from rivulet.operators.layout import key_partition
-from rivulet.operators.sequence import number_within
+from rivulet.operators.sequence import number_within, offset_chunk
 from rivulet.plans.tables import (JOIN_LEFT, JOIN_OUTPUT, JOIN_RIGHT, MERGE_INPUTS, MERGE_OUTPUT,
                                   PUBLISH_REQUESTS, TOPIC_CATALOG, TOPIC_RECORDS, TRANSFORM_INPUT,
                                   TRANSFORM_OUTPUT, WIRE_RECORDS, load, pipeline_topics)
@@ -208,10 +208,10 @@ def start_merge_by_key(feed: DataFrame, topics, partitions: int, base: str,
                        name: str = "merge-by-key", output_topic: str = MERGE_OUTPUT) -> StreamingQuery:
     """Start the merge stream writing key-partitioned files under ``base``.
 
-    Each micro-batch is written as one file per output partition, records of
-    an input partition in offset order, to
-    ``base/topics/<output topic>/batch_id=N``, so a replayed batch overwrites
-    its own earlier attempt.  The checkpoint is ``base/checkpoint``; starting
+    Each micro-batch is written by many tasks, split by input offset so that
+    a hot key is shared out, to ``base/topics/<output topic>/batch_id=N``; a
+    replayed batch overwrites its own earlier attempt.  In each file, records
+    of an input partition stand in offset order.  The checkpoint is ``base/checkpoint``; starting
     again on it resumes after the last batch.
     """
     out = f"{base}/topics/{output_topic}"
@@ -219,7 +219,7 @@ def start_merge_by_key(feed: DataFrame, topics, partitions: int, base: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         pos = [F.col("source"), F.col("partition"), F.col("offset")]
         laid = (batch.withColumn("out_partition", key_partition(F.col("key"), partitions, pos))
-                     .repartition("out_partition")
+                     .repartition("out_partition", "source", "partition", offset_chunk("offset"))
                      .sortWithinPartitions("out_partition", "source", "partition", "offset"))
         overwrite_batch(laid, out, batch_id, partition_by=["out_partition"])
 
@@ -320,7 +320,7 @@ def join_result_listener_job(spark: SparkSession, folder: str) -> DataFrame:
     """Listen to the join job's output and give an audit line per pair.
 
     Pairs are placed in the output topic's partitions by key; offsets rise
-    with the listener's micro-batches and, inside one, with event time.
+    with the listener's micro-batches and, inside one, with the left record's position.
     """
     join_paths = JobPaths.under(run_dir(spark, "join"), JOIN_OUTPUT)
     drain(start_join(*_join_feeds(spark, folder), join_paths))
@@ -331,8 +331,8 @@ def join_result_listener_job(spark: SparkSession, folder: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         placed = batch.withColumn("partition", key_partition(F.col("key"), n))
         numbered = number_within(placed, ["partition"],
-                                 ["timestamp", "left_partition", "left_offset", "right_partition", "right_offset"],
-                                 [F.floor(F.unix_millis("timestamp") / F.lit(3_600_000))], out="seq")
+                                 ["left_partition", "left_offset", "right_partition", "right_offset"],
+                                 [F.col("left_partition"), offset_chunk("left_offset")], out="seq")
         rows = (numbered.withColumn("offset", F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("seq"))
                         .select("key", "value", "partition", "offset")
                         .withColumn("line", pair_audit_line(F.col("key"), F.col("value"),
