@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Pre-tokens a Python worker remembers before it starts afresh, which bounds its memory.
 REMEMBERED = 300_000
+# Texts whose ids and bytes a Python worker holds before it hands them on.
+TEXTS_AT_ONCE = 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -169,7 +171,7 @@ def round_trip(spark: SparkSession, text: Column, tokens: list[bytes], pattern:
     @F.pandas_udf("ids array<int>, decoded binary")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = kept(name, lambda: Encoder(shared.value, pattern))
-        for texts in batches:
+        for texts in (batch[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             ids = [np.fromiter(encoder.encode(t), "i4") for t in texts]
             back = [join_tokens(encoder.table.tokens, i) for i in ids]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
