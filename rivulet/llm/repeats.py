@@ -7,6 +7,10 @@ windows meet in one shard whatever documents they come from.  In a shard only
 stretches whose anchor occurs again are looked at: their suffixes are sorted,
 common prefixes of neighbours are taken by Kasai's method, and all but the
 earliest of equal windows are marked.
+
+A phrase shorter than a window may be the anchor of very many different
+stretches.  Those are cut again by longer strings, at last window by window,
+so that only windows that can be equal still meet.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +31,8 @@ ANCHOR = 16
 BATCH_BYTES = 8 << 20  # text that a task cuts into stretches at once
 SHARD_BYTES = 24 << 20  # text that one shard is meant to gather the stretches of
 ARRAY_BYTES = 1 << 20  # text in one suffix array
+HOT_BYTES = 1 << 20  # text of different stretches from which an anchor is cut again
+PIECE, SAMPLE = 4096, 64  # one in SAMPLE pieces of PIECE bytes is looked at to find such anchors
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -36,17 +43,22 @@ def _words(text: np.ndarray) -> np.ndarray:
     return word
 
 
-def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First window and hash of each stretch: a run of windows that share the place of their anchor."""
+def anchors(text: np.ndarray, length: int, string: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
+    """First window and hash of each stretch: a run of windows that share the place of their anchor.
+
+    The anchor is the string of ``string`` bytes with the least hash.
+    """
     if len(text) < length:
         return np.empty(0, int), np.empty(0, "u8")
-    word = _words(text)
-    own = word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7)
-    own = (own ^ own >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    own, known = _words(text), 8
+    while known < string:
+        step = min(known, string - known)
+        own = own[:-step] * np.uint64(0x9E3779B97F4A7C15) ^ own[step:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7)
+        own, known = (own ^ own >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9), known + step
     # The upper half of the hash decides, then the place, which the lower half holds.
     low = np.uint64((1 << 31) - 1)
     least = own & ~low | np.arange(len(own), dtype="u8")
-    span, width = length - ANCHOR + 1, 1
+    span, width = length - string + 1, 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     place = (np.minimum(least[:len(least) - (span - width)], least[span - width:]) & low).astype("i8")
@@ -54,6 +66,29 @@ def anchors(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return first, own[place[first]]
 
 
+def stretches(text: bytes, length: int, hot: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, end of the windows and anchor of each stretch.
+
+    Stretches with an anchor in ``hot[0]`` are cut again by strings half-way to
+    a whole window, and those with one in ``hot[1]`` into single windows.
+    """
+    strings = [ANCHOR, (ANCHOR + length) // 2, length]
+    first, value = anchors(np.frombuffer(text, np.uint8), length)
+    end = np.r_[first[1:], max(len(text) - length + 1, 0)][:len(first)]
+    for string, again in zip(strings[1:], hot):
+        which = np.isin(value, again)
+        if not which.any():
+            break
+        parts = [(first[~which], end[~which], value[~which])]
+        for a, b in zip(first[which].tolist(), end[which].tolist()):
+            inner, own = anchors(np.frombuffer(text, np.uint8, b - a + length - 1, a), length, string)
+            parts.append((inner + a, np.r_[inner[1:], b - a] + a, own))
+        first, end, value = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(first)
+        first, end, value = first[order], end[order], value[order]
+    return first, end, value
+
+
 def _pack(anchor: list[int], doc: list[int], start: list[int], texts: list[bytes]) -> bytes:
     head = np.array([anchor, doc, start, [len(t) for t in texts]], "u8")
     return zstandard.compress(len(texts).to_bytes(8, "little") + head.tobytes() + b"".join(texts), 3)
@@ -65,14 +100,13 @@ def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, "u8", 4 * n, 8).reshape(4, n), np.frombuffer(data, np.uint8, offset=8 + 32 * n)
 
 
-def _stretches(docs: list[tuple[int, bytes]], length: int, shards: int) -> pa.RecordBatch:
+def _stretches(docs: list[tuple[int, bytes]], length: int, shards: int, hot: list[np.ndarray]) -> pa.RecordBatch:
     """The documents' stretches, packed by shard; one that repeats an earlier stretch here goes without its text."""
     seen: set[bytes] = set()
     packs: list[tuple[list, list, list, list]] = [([], [], [], []) for _ in range(shards)]
     done: list[tuple[int, int, int]] = []
     for doc, text in sorted(docs):
-        starts, values = (x.tolist() for x in anchors(np.frombuffer(text, np.uint8), length))
-        for start, end, value in zip(starts, [*starts[1:], len(text) - length + 1], values):
+        for start, end, value in zip(*(x.tolist() for x in stretches(text, length, hot))):
             part = text[start:end + length - 1]
             if part in seen:
                 if done and done[-1][0] == doc and done[-1][2] >= start:
@@ -91,17 +125,50 @@ def _stretches(docs: list[tuple[int, bytes]], length: int, shards: int) -> pa.Re
         ["shard", "pack"])
 
 
-def _cut_documents(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _cut_documents(batches: Iterator[pa.RecordBatch], length: int, shards: int,
+                   hot: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     docs, size = [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             docs.append((doc, text.as_py()))
             size += len(docs[-1][1])
             if size >= BATCH_BYTES:
-                yield _stretches(docs, length, shards)
+                yield _stretches(docs, length, shards, hot)
                 docs, size = [], 0
     if docs:
-        yield _stretches(docs, length, shards)
+        yield _stretches(docs, length, shards, hot)
+
+
+def _sampled(batches: Iterator[pa.RecordBatch], length: int, hot: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(value, xxhash.xxh64_intdigest(text[a:b + length - 1]), b - a) for text in batch.column(0).to_pylist()
+                for a, b, value in zip(*(x.tolist() for x in stretches(text, length, hot)))]
+        columns = np.array(rows, "u8").reshape(-1, 3).view("i8")
+        yield pa.RecordBatch.from_arrays([pa.array(columns[:, i]) for i in range(3)], ["anchor", "digest", "windows"])
+
+
+def hot_anchors(rows: DataFrame, length: int) -> tuple[list[np.ndarray], int]:
+    """Anchors to cut again, as :func:`stretches` takes them, and about how many windows will stand alone.
+
+    They are found in a sample of the column ``text``, which decides only where
+    windows meet, not which are found.  Equal stretches count once.
+    """
+    starts = F.sequence(F.lit(0), F.floor((F.octet_length("text") - 1) / PIECE))
+    taken = F.filter(starts, lambda i: F.pmod(F.xxhash64("doc_id", i), F.lit(SAMPLE)) == 0)
+    pieces = rows.select("text", F.explode(taken).alias("i")).select(
+        F.substring("text", (F.col("i") * PIECE + 1).cast("int"), F.lit(PIECE + length - 1)).alias("text"))
+    hot: list[np.ndarray] = []
+    alone = 0
+    for _ in range(2):
+        seen = pieces.mapInArrow(lambda batches, hot=tuple(hot): _sampled(batches, length, hot),
+                                 "anchor long, digest long, windows long").distinct()
+        found = (seen.groupBy("anchor").agg(F.sum("windows").alias("windows"), F.count("*").alias("n"))
+                     .where((F.col("windows") + F.col("n") * (length - 1)) * SAMPLE >= HOT_BYTES).collect())
+        if not found:
+            break
+        hot.append(np.array([r.anchor for r in found], "i8").view("u8"))
+        alone = sum(r.windows for r in found) * SAMPLE
+    return hot, alone if len(hot) == 2 else 0
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
@@ -238,8 +305,10 @@ def repeated_passages(docs: DataFrame, length: int = 100, doc_id: str = "doc_id"
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")) \
                .where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shards = max(1, -(-total // SHARD_BYTES))
-    packs = rows.mapInArrow(lambda batches: _cut_documents(batches, length, shards), "shard int, pack binary")
+    hot, alone = hot_anchors(rows, length)
+    # Elsewhere stretches hold about three times the text, a window that stands alone holds all its bytes.
+    shards = max(1, -(-(total + alone * length // 3) // SHARD_BYTES))
+    packs = rows.mapInArrow(lambda batches: _cut_documents(batches, length, shards, hot), "shard int, pack binary")
     # What a task has settled by itself needs no company: it is spread over the other shards.
     dealt = packs.withColumn("key", F.when(F.col("shard") < 0, -1 - F.pmod(F.xxhash64("pack"), F.lit(shards)).cast("int"))
                              .otherwise(F.col("shard")))

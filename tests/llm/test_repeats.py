@@ -43,3 +43,25 @@ def test_removed_bytes_match_a_plain_search(spark, monkeypatch, array_bytes, bat
 
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("phrase_bytes", [20, 70, 99])
+def test_a_phrase_in_many_surroundings_is_spread(spark, monkeypatch, phrase_bytes):
+    monkeypatch.setattr(repeats, "HOT_BYTES", 8000)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 20_000)
+    rng = random.Random(phrase_bytes)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase = letters(phrase_bytes)
+    texts = [letters(90) + phrase + letters(90) for _ in range(300)]
+    texts += [letters(50) + text[20:-20] for text in texts[:40]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    hot, _ = repeats.hot_anchors(docs.selectExpr("doc_id", "cast(text as binary) text"), 100)
+    met = {}
+    for text in texts:
+        for first, end, anchor in zip(*repeats.stretches(text.encode(), 100, hot)):
+            met.setdefault(anchor, set()).add(text[first:end + 99])
+    assert hot and max(sum(map(len, parts)) for parts in met.values()) < 8000
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(docs).collect()}
+    assert got == plain(rows, 100)
