@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import joins
 from rivulet.operators.offsets import behind_stream_time
-from rivulet.plans.streams import record_stream
+from rivulet.plans.streams import record_stream, whole_table_lateness
 from rivulet.plans.tables import JOIN_LEFT, JOIN_OUTPUT, JOIN_RIGHT, TOPIC_RECORDS, load
 from rivulet.session import run_dir
 from rivulet.sources import kafka
@@ -49,7 +49,7 @@ def order_and_payment(left: Column, right: Column) -> Column:
 def order_payment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream orders and payments into pairs with typed order and payment columns."""
     left, right = record_stream(spark, folder, JOIN_LEFT), record_stream(spark, folder, JOIN_RIGHT)
-    pairs = jobs.join_stream(left, right, 5000, lateness_ms=jobs.JOIN_LATENESS_MS, joiner=order_and_payment)
+    pairs = jobs.join_stream(left, right, 5000, lateness_ms=whole_table_lateness(spark, folder), joiner=order_and_payment)
     typed = pairs.select("key", "left_partition", "left_offset", "right_partition", "right_offset", "value.*", "timestamp")
     paths = JobPaths.under(run_dir(spark, "order-payments"), JOIN_OUTPUT)
     drain(start_files(typed, "order-payments", paths))
@@ -92,7 +92,7 @@ def join_tap_report(spark: SparkSession, folder: str,
     measures = measures or guest_measures()
     taps = {name: column for name, (column, _) in measures.items()}
     left, right = record_stream(spark, folder, JOIN_LEFT), record_stream(spark, folder, JOIN_RIGHT)
-    pairs = jobs.join_stream(left, right, 5000, lateness_ms=jobs.JOIN_LATENESS_MS,
+    pairs = jobs.join_stream(left, right, 5000, lateness_ms=whole_table_lateness(spark, folder),
                              taps=(JOIN_LEFT, JOIN_RIGHT, "joined"), measures=taps)
     paths = JobPaths.under(run_dir(spark, "join-taps"), JOIN_OUTPUT)
     with recorded(spark) as log:

@@ -75,6 +75,13 @@ def start_join(left: DataFrame, right: DataFrame, paths: JobPaths, name: str = "
                        name, paths)
 
 
+def whole_table_lateness(spark: SparkSession, folder: str, topics=(JOIN_LEFT, JOIN_RIGHT)) -> int:
+    """A join lateness in ms at which no record of the stored topics is late, in whatever order their files are read."""
+    ms = F.unix_millis("timestamp")
+    span = select_topics(load(spark, folder, TOPIC_RECORDS), topics).agg(F.max(ms) - F.min(ms)).first()[0]
+    return max(jobs.JOIN_LATENESS_MS, (span or 0) + 1000)
+
+
 def _merge_feed(spark: SparkSession, folder: str) -> DataFrame:
     return record_stream(spark, folder)
 
@@ -126,14 +133,15 @@ def tagged_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 def window_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream orders and payments, pair them within 5 s, write the pairs."""
     paths = JobPaths.under(run_dir(spark, "join"), JOIN_OUTPUT)
-    drain(start_join(*_join_feeds(spark, folder), paths))
+    drain(start_join(*_join_feeds(spark, folder), paths, lateness_ms=whole_table_lateness(spark, folder)))
     return spark.read.schema(JOIN_OUTPUT_SCHEMA).parquet(paths.output)
 
 
 def window_join_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
     """The join job stamping each pair with the wall-clock time it is made."""
     paths = JobPaths.under(run_dir(spark, "join-wall-clock"), JOIN_OUTPUT)
-    drain(start_join(*_join_feeds(spark, folder), paths, clock=F.current_timestamp()))
+    drain(start_join(*_join_feeds(spark, folder), paths, clock=F.current_timestamp(),
+                     lateness_ms=whole_table_lateness(spark, folder)))
     return spark.read.schema(JOIN_OUTPUT_SCHEMA).parquet(paths.output)
 
 
@@ -148,7 +156,8 @@ def _start_all(spark: SparkSession, folder: str, base: str,
         elif name == "merge":
             q = start_merge(_merge_feed(spark, folder), paths, inputs)
         else:
-            q = start_join(record_stream(spark, folder, inputs[0]), record_stream(spark, folder, inputs[1]), paths)
+            q = start_join(record_stream(spark, folder, inputs[0]), record_stream(spark, folder, inputs[1]), paths,
+                           lateness_ms=whole_table_lateness(spark, folder, inputs))
         started[name] = (q, paths)
     return started
 
@@ -323,7 +332,7 @@ def join_result_listener_job(spark: SparkSession, folder: str) -> DataFrame:
     with the listener's micro-batches and, inside one, with the left record's position.
     """
     join_paths = JobPaths.under(run_dir(spark, "join"), JOIN_OUTPUT)
-    drain(start_join(*_join_feeds(spark, folder), join_paths))
+    drain(start_join(*_join_feeds(spark, folder), join_paths, lateness_ms=whole_table_lateness(spark, folder)))
     n = catalog_partition_count(spark, folder, JOIN_OUTPUT)
     base = run_dir(spark, "join-listener")
     out = f"{base}/delivered"

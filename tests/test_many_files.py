@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import joins
-from rivulet.plans import streams
+from rivulet.plans import payments, streams
 from rivulet.sinks import topics as sink
 from rivulet.sources import requests as req
 from rivulet.sources.topics import POSITION, read_table, unique_records
@@ -54,6 +54,15 @@ def test_late_records_find_their_partners_in_later_batches(spark, scratch, one_f
     assert want.count() > 50
 
 
+def test_stored_pairs_of_any_age_are_joined(spark, scratch, one_file_each):
+    for part, day in enumerate([30, 29, 0, 8, 0]):
+        append(spark, scratch, [(topic, 0, part, f"k{day}", "{}", day * DAY + part)
+                                for topic in ((L, R) if day else (L,) if part == 2 else (R,))])
+    for job in (streams.window_join_job, streams.window_join_wall_clock, payments.order_payment_job):
+        assert sorted(r.key for r in job(spark, scratch).collect()) == ["k0", "k29", "k30", "k8"]
+    assert {r.tap: r.rows for r in payments.join_tap_report(spark, scratch).collect()}["joined"] == 4
+
+
 def test_a_copy_delivered_after_a_restart_is_not_written_again(spark, scratch):
     paths = JobPaths.under(scratch + "/job")
     for rows in ([("input-topic", 0, o, "k", "v", o) for o in range(5)],
