@@ -26,7 +26,7 @@ MOST_LISTS = 1024
 PARTS = 8  # subspaces
 CODES = 64  # code words in each
 TILE = 2048  # vectors on either side that are compared at once
-SLACK = 0.12  # by which an estimated cosine may lie below the threshold before the exact one is taken
+ROUNDING = 1e-9  # by which an estimated cosine may be off besides the coding error
 
 
 def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -72,6 +72,11 @@ class Index:
         rest = self._parts(x - self.lists[home])
         return np.stack([_nearest(rest[:, i], self.words[i]) for i in range(PARTS)], 1)
 
+    def errors(self, x: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
+        """How far each vector lies from what its codes stand for: no estimated cosine is off by more."""
+        rest = self._parts(x - self.lists[home]) - self.words[np.arange(PARTS), codes]
+        return np.sqrt((rest ** 2).sum((1, 2)))
+
     def estimate(self, queries: np.ndarray, codes: np.ndarray, home: int) -> np.ndarray:
         """Cosine of each query with each coded vector of a list, by table lookup."""
         tables = np.einsum("qpw,pcw->pqc", self._parts(queries), self.words)
@@ -92,7 +97,8 @@ def _compare(batches: Iterator[pa.RecordBatch], index: Index, least: float) -> I
             ids, own = (v.field("id").to_numpy(zero_copy_only=False) for v in (q, x))
             raw, there = (_matrix(v.field("vector"), width) for v in (q, x))
             queries, stored = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (raw, there))
-            near = index.estimate(queries, index.codes(stored, home), home) >= least - SLACK
+            codes = index.codes(stored, home)
+            near = index.estimate(queries, codes, home) + index.errors(stored, codes, home) >= least - ROUNDING
             some, other = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
             exact = queries[some] @ stored[other].T >= least
             near = near[np.ix_(some, other)] & exact & (ids[some][:, None] != own[other])
