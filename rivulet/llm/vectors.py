@@ -88,7 +88,11 @@ def _matrix(column: pa.ListScalar | pa.Array, width: int) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], index: Index, least: float) -> Iterator[pa.RecordBatch]:
-    """For each tile: ``a, a, links`` of every query, and ``a, b, 0`` for links that connect the same vectors as all."""
+    """For each tile: ``a, a, links`` of every vector, and ``a, b, 0`` for links that connect the same vectors as all.
+
+    A pair that is also met with its sides swapped counts only where the query
+    has the smaller id, and each pair counts for both its ends.
+    """
     width = index.lists.shape[1]
     for batch in batches:
         rows = [np.empty((0, 3), "i8")]
@@ -102,9 +106,15 @@ def _compare(batches: Iterator[pa.RecordBatch], index: Index, least: float) -> I
             some, other = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
             exact = queries[some] @ stored[other].T >= least
             near = near[np.ix_(some, other)] & exact & (ids[some][:, None] != own[other])
-            copies = x.field("copies").to_numpy(zero_copy_only=False)[other]
-            links = near @ copies
-            rows.append(np.stack([ids[some], ids[some], links], 1)[links > 0])
+            homes = q.field("lists").flatten().to_numpy().reshape(len(ids), -1)[some, 0]
+            probed = x.field("lists").flatten().to_numpy().reshape(len(own), -1)[other]
+            swapped = np.zeros((len(index.lists), len(other)), bool)
+            swapped[probed.T, np.arange(len(other))] = True
+            near &= ~swapped[homes] | (ids[some][:, None] < own[other])
+            for ends, pairs, partners in ((ids[some], near, x.field("copies").to_numpy()[other]),
+                                          (own[other], near.T, q.field("copies").to_numpy()[some])):
+                links = pairs @ partners
+                rows.append(np.stack([ends, ends, links], 1)[links > 0])
             edges = spanning(near, ids[some], own[other])
             rows.append(np.c_[edges, np.zeros(len(edges), "i8")])
         out = np.concatenate(rows)
@@ -152,9 +162,9 @@ def near_vectors(rows: DataFrame, least: float = 0.93, probes: int = 16, vec_id:
         return pd.Series(list(shared.value.probes(v / np.linalg.norm(v, axis=1, keepdims=True), probes)), dtype=object)
 
     filed = cut(classes.where(F.size("vector") == width).withColumn("lists", nearest("vector")))
-    member = F.struct("id", "vector", "copies").alias("member")
-    stored = filed.select("grp", F.get("lists", F.lit(0)).alias("list"), member)
-    asking = filed.select("grp", F.explode("lists").alias("list"), member)
+    member = lambda lists: F.struct("id", "vector", "copies", lists.alias("lists")).alias("member")
+    stored = filed.select("grp", F.get("lists", F.lit(0)).alias("list"), member(F.col("lists")))
+    asking = filed.select("grp", F.explode("lists").alias("list"), member(F.slice("lists", 1, 1)))
     size = lambda side, name: side.groupBy("grp", "list").agg(F.ceil(F.count("*") / TILE).cast("int").alias(name))
     sizes = size(stored, "rows").join(size(asking, "asks"), ["grp", "list"])
 
