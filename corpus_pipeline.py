@@ -6,6 +6,7 @@ folder with the labels and the benchmark, and returns the documents it keeps.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +14,44 @@ from rivulet.llm import decontaminate, pii, queries, simhash
 from rivulet.session import run_dir
 
 
+def placed(docs: DataFrame) -> DataFrame:
+    """The documents with ``_row``, each row's place in the files they are stored in; others are stored first.
+
+    Findings are matched back by it, as ids may repeat or be null.
+    """
+    try:
+        return docs.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        path = run_dir(docs.sparkSession, "documents")
+        docs.write.parquet(path)
+        return placed(docs.sparkSession.read.parquet(path))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return docs.where(queries.quality_column(spark, sf_dir) >= 0.5)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs, words=4, max_bits=4).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates; one without an id only if none has one."""
+    rows = placed(docs)
+    ranked = rows.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    copies = simhash.near_duplicates(ranked, words=4, max_bits=4, doc_id="_rank").where("doc_id._row <> component_id._row")
+    return rows.join(copies.select("doc_id._row"), "_row", "left_anti").select(docs.columns)
 
 
 def outside_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a 10-word passage of a benchmark item."""
-    found = decontaminate.benchmark_matches(docs, queries.read(spark, sf_dir, "benchmark"), 10)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = placed(docs)
+    found = decontaminate.benchmark_matches(rows, queries.read(spark, sf_dir, "benchmark"), 10, doc_id="_row")
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind in brackets in place of personal data."""
-    found = pii.personal_spans(docs).where(F.size("spans") > 0).withColumnRenamed("doc_id", "_id")
-    clean = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn(
+    rows = placed(docs)
+    found = pii.personal_spans(rows, doc_id="_row").where(F.size("spans") > 0).withColumnRenamed("doc_id", "_row")
+    clean = rows.join(found, "_row", "left").withColumn(
         "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pii.redact(F.col("text"), F.col("spans"))))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(

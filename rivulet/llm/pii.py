@@ -84,19 +84,19 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     ``rank`` is the kind's place in :data:`PATTERNS`; start and end count code
     points, the end is exclusive.  Kinds may overlap, matches of one kind do
-    not.  Null and empty texts have no spans.  Ids should be distinct; rows
-    that repeat an id are merged.
+    not.  Null and empty texts have no spans.  Ids may repeat or be null: each
+    row is searched by itself.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast("array<string>")
-    found = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), *[
+    found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), whole.alias("text"), *[
         F.when(F.contains(whole, F.lit(need)), F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))).otherwise(none)
         .alias(kind) for kind, pattern, need in PATTERNS])
     pieces = [_pieces(rank, kind, pattern) for rank, (kind, pattern, _) in enumerate(PATTERNS)]
     marker = F.array(F.struct(F.lit(-1).alias("rank"), F.lit(0).alias("i"), F.lit(0).alias("gap"),
                               F.lit("").alias("before"), F.lit(None).cast("string").alias("found")))
-    rows = found.select("doc_id", F.explode(F.concat(marker, *pieces)).alias("p")).select("doc_id", "p.*")
-    upto = Window.partitionBy("doc_id", "rank").orderBy("i")
+    rows = found.select("row", "doc_id", F.explode(F.concat(marker, *pieces)).alias("p")).select("row", "doc_id", "p.*")
+    upto = Window.partitionBy("row", "rank").orderBy("i")
     placed = rows.withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("found"), F.lit(0))).over(upto))
     kinds = F.array(*[F.lit(kind) for kind, _, _ in PATTERNS])
     nearby = F.array(*[F.lit(rf"(?i)\b({CONTEXT[kind]})") for kind, _, _ in PATTERNS])
@@ -107,8 +107,8 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     span = F.struct("rank", kind.alias("kind"), (F.col("end") - F.length("found")).alias("start"), "end",
                     F.col("score"))
     kept = placed.withColumn("score", score)
-    return kept.groupBy("doc_id").agg(F.array_sort(F.collect_list(
-        F.when(F.col("score") >= THRESHOLD, span))).alias("spans"))
+    return kept.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(
+        F.when(F.col("score") >= THRESHOLD, span))).alias("spans")).drop("row")
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from rivulet.llm import pii
 from tests.llm.odd_texts import ODD
 
 
@@ -35,3 +36,22 @@ def test_stages_clean_and_encode(spark, scratch):
     assert last[private].n_chars == len(last[private].text)
     final = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in final.select("doc_id").collect()} == set(last)
+
+
+def test_rows_with_repeated_or_no_ids_are_cleaned(spark, scratch):
+    rng = random.Random(14)
+    prose = lambda n: " ".join(rng.choice("river stone walks green over lamp seven quiet house then moon".split()) for _ in range(n))
+    item, mail = prose(14), " write to a.b@example.com soon"  # made-up address
+    copy, other, leaked = prose(90) + mail, prose(90) + mail, prose(60) + " " + item
+    rows = [(7, copy), (7, copy), (None, copy), (None, other), (None, other), (None, leaked), (7, prose(80)), (7, leaked + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spans = pii.personal_spans(docs).collect()
+    assert len(spans) == len(rows) and sorted(len(r.spans) for r in spans) == [0] * 3 + [1] * 5
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for name, kept in (("documents", spark.read.parquet(f"{scratch}/documents.parquet")), ("frame", docs)):
+        for i, stage in enumerate((corpus_pipeline.one_of_each, corpus_pipeline.outside_benchmark, corpus_pipeline.without_personal_data)):
+            stage(spark, kept, scratch).write.parquet(f"{scratch}/{name}-{i}")
+            kept = spark.read.parquet(f"{scratch}/{name}-{i}")
+        hidden = lambda text: text.replace("a.b@example.com", "[email]")
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, hidden(copy)), (None, hidden(other)), rows[6]], key=str)
