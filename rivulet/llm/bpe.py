@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,12 +22,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.workers import kept
+from rivulet.llm.workers import Remembered, kept
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pre-tokens a Python worker remembers before it starts afresh, which bounds its memory.
-REMEMBERED = 300_000
 # Texts whose ids and bytes a Python worker holds before it hands them on.
 TEXTS_AT_ONCE = 256
 
@@ -114,26 +112,25 @@ def merge(ids: list[int], merged: dict[int, int]) -> list[int]:
     return [i for i in ids if i >= 0]
 
 
-class Encoder(dict):
-    """Ids by pre-token; those not seen before are looked up, else merged."""
+class Encoder:
+    """Ids of texts; those of pre-tokens seen lately are remembered as packed integers."""
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
-        super().__init__()
         self.table = PerfectHash(tokens)
         self.merged = merge_table(tokens)
         self.bytes = [self.table.rank(bytes([b])) for b in range(256)]
         self.split = regex.compile(pattern).findall
+        self.packed = Remembered(self.pack)
 
-    def __missing__(self, piece: str) -> list[int]:
+    def pack(self, piece: str) -> bytes:
+        """The ids of one pre-token, looked up, else merged."""
         data = piece.encode()
         rank = self.table.rank(data)
-        ids = self[piece] = merge([self.bytes[b] for b in data], self.merged) if rank is None else [rank]
-        return ids
+        ids = merge(list(map(self.bytes.__getitem__, data)), self.merged) if rank is None else [rank]
+        return array("i", ids).tobytes()
 
-    def encode(self, text: str) -> Iterable[int]:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return chain.from_iterable(map(self.__getitem__, self.split(text)))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.packed.__getitem__, self.split(text))), "i4")
 
 
 def join_tokens(tokens: list[bytes], ids: np.ndarray) -> bytes:
@@ -160,7 +157,7 @@ def encode(spark: SparkSession, text: Column, tokens: list[bytes], pattern: str
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = kept(name, lambda: Encoder(shared.value, pattern))
         for texts in batches:
-            yield pd.Series([np.fromiter(encoder.encode(t), "i4") for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
     return of(F.coalesce(text, F.lit("")))
 
 
@@ -172,7 +169,7 @@ def round_trip(spark: SparkSession, text: Column, tokens: list[bytes], pattern:
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = kept(name, lambda: Encoder(shared.value, pattern))
         for texts in (batch[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
-            ids = [np.fromiter(encoder.encode(t), "i4") for t in texts]
+            ids = [encoder.encode(t) for t in texts]
             back = [join_tokens(encoder.table.tokens, i) for i in ids]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
     return of(F.coalesce(text, F.lit("")))

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, decontaminate, licenses, pii, quality, repeats, simhash, toxicity, unigram, vectors
+from rivulet.llm import (bpe, decontaminate, licenses, pii, quality, ranking, repeats, simhash, token_files, toxicity,
+                         unigram, vectors)
+from rivulet.session import run_dir
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,3 +133,17 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     return repeats.without_repeats(read(spark, folder, "documents"), 100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of each document's ids, read back from the token files of the corpus."""
+    path = run_dir(spark, "token-files")
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as vocabulary:
+        token_files.write_tokens(read(spark, folder, "documents"), path, vocabulary.read(), end_id=2)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return ranking.best_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 20)

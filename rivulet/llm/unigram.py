@@ -17,11 +17,10 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.workers import kept
+from rivulet.llm.workers import Remembered, kept
 
 SPACE = "▁"  # stands for a space inside pieces
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much below the worst piece
-REMEMBERED = 500_000  # words a Python worker remembers before it starts afresh
 
 
 def read_pieces(path: str) -> list[tuple[str, float]]:
@@ -31,11 +30,11 @@ def read_pieces(path: str) -> list[tuple[str, float]]:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
 
 
-class Counter(dict):
-    """Number of pieces on the best path, by word; words not seen before are computed."""
+class Counter:
+    """Number of pieces on the best path; those of words seen lately are remembered."""
 
     def __init__(self, pieces: list[tuple[str, float]]):
-        super().__init__()
+        self.seen = Remembered(self.pieces_of)
         self.matches = ahocorasick.Automaton()
         for piece, score in pieces:
             self.matches.add_word(piece, (len(piece), score))
@@ -46,7 +45,7 @@ class Counter(dict):
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _ in pieces)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
 
-    def __missing__(self, word: str) -> int:
+    def pieces_of(self, word: str) -> int:
         n = len(word)
         score, count = [0.0] + [None] * n, [0] * (n + 1)
         ends: list[list] = [[] for _ in range(n)]
@@ -64,15 +63,12 @@ class Counter(dict):
                 if best is None or total > best:
                     best, count[end] = total, count[end - 1] + len(word[end - 1].encode())
             score[end] = best
-        self[word] = count[n]
         return count[n]
 
     def count(self, text: str) -> int:
         if not text:
             return 0
-        if len(self) > REMEMBERED:
-            self.clear()
-        return sum(map(self.__getitem__, self.words(SPACE + text.replace(" ", SPACE))))
+        return sum(map(self.seen.__getitem__, self.words(SPACE + text.replace(" ", SPACE))))
 
 
 def count_tokens(spark: SparkSession, text: Column, pieces: list[tuple[str, float]]) -> Column:
