@@ -35,6 +35,9 @@ PLANES = 4
 
 # Letters that no normal form, case or split rule joins with what stands before or after.
 _PLAIN = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# The character that a byte-level vocabulary writes for each byte: itself where it is printable, else the next above 255.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 # Separators of ``str.split`` that are no white space to the tokenizer.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 
@@ -63,19 +66,30 @@ class Words:
 
     No rule of such a vocabulary reaches over white space, so the library's ids
     of a text are those of its words in a row, and words seen lately are
-    remembered.  A word of plain letters between punctuation is three of them.
+    remembered.  A word of plain letters between punctuation is three of them;
+    nothing but lower case changes such letters, so they go straight to the library's merges.
     """
 
     def __init__(self, vocabulary: str):
         self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
+        self.merges = self.library.model
         self.packed = Remembered(self.word)
 
     def word(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
-        if plain and (plain[1] or plain[3] or not word.islower()):
-            return b"".join(self.packed[part] for part in (plain[1], plain[2].lower(), plain[3]) if part)
-        return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        if not plain:
+            return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        before, letters, after = plain.groups()
+        if before or after or not letters.islower():
+            letters = self.packed[letters.lower()]
+            return b"".join((self.signs(before), letters, self.signs(after)))
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.merges.tokenize(letters)]).tobytes()
+
+    def signs(self, signs: str) -> bytes:
+        return array("I", [token.id for token in self.merges.tokenize(signs)]).tobytes() if signs else b""
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit integers, lowest byte first."""

@@ -29,7 +29,7 @@ class Remembered(dict):
 
     ENTRY_BYTES = 200  # two Python objects and their place in the dictionary
 
-    def __init__(self, make: Callable[[str], bytes | int], most_bytes: int = 256 << 20):
+    def __init__(self, make: Callable[[str], bytes | int], most_bytes: int = 384 << 20):
         super().__init__()
         self.make, self.half = make, most_bytes // 2
         self.older: dict = {}
