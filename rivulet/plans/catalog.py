@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import consumers, health, joins, payments, records, requests, streams, traffic, wire
+from rivulet.plans import (application, consumers, health, joins, payments, records, recovery, requests, streams, traffic,
+                           wire)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +75,8 @@ JOBS: dict[str, Job] = {
     "join_tap_report": payments.join_tap_report,
     "join_lateness_plan": payments.join_lateness_plan,
     "republished_join_job": payments.republished_join_job,
+    "request_to_output_job": application.request_to_output_job,
+    # after a failure
+    "dead_letter_replay": recovery.dead_letter_replay,
+    "join_outage_backfill": recovery.join_outage_backfill,
 }

@@ -29,7 +29,7 @@ def json_fields(value: Column, fields: dict[str, str]) -> list[Column]:
     A ``string`` is a JSON string, a ``bigint`` a number without fraction or
     exponent.  A value that is not one whole JSON object has no fields.
     """
-    options = {"allowSingleQuotes": "false"}
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     inner = ", ".join(f"{name}: VARIANT" for name in fields)
     # Only a text that is one value and nothing else leaves what follows it in
     # its place both behind a field and behind an array element.

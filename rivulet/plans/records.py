@@ -284,7 +284,7 @@ def key_partitioned_output(spark: SparkSession, folder: str) -> DataFrame:
     numbered = layout.key_partitioned(rec.select("topic", "partition", "offset", "key"), int(n[0]))
     out = run_dir(spark, "key-partitioned")
     layout.write_key_partitioned(numbered, out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "out_partition", "seq")
+    return src.read_written(spark, out, "topic STRING, partition INT, offset BIGINT, key STRING, out_partition INT, seq BIGINT")
 
 
 def partition_layout_check(spark: SparkSession, folder: str) -> DataFrame:

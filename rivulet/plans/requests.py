@@ -75,6 +75,10 @@ def _accepted_as_records(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("received_at").alias("timestamp"))
 
 
+PUBLISHED_SCHEMA = ("request_id BIGINT, topic STRING, partition INT, offset BIGINT, key STRING, value STRING, "
+                    "timestamp TIMESTAMP")
+
+
 def publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish accepted requests as topic records and read the topics back.
 
@@ -83,7 +87,7 @@ def publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_dir(spark, "published")
     sink.publish(_accepted_as_records(spark, folder), load(spark, folder, TOPIC_CATALOG), out, "request_id")
-    return sink.read_topics(spark, out).select("request_id", "topic", "partition", "offset", "key",
+    return sink.read_topics(spark, out, schema=PUBLISHED_SCHEMA).select("request_id", "topic", "partition", "offset", "key",
                                                "value", "timestamp")
 
 

@@ -22,7 +22,7 @@ from rivulet.plans.tables import (JOIN_LEFT, JOIN_OUTPUT, JOIN_RIGHT, MERGE_INPU
                                   TRANSFORM_OUTPUT, WIRE_RECORDS, load, pipeline_topics)
 from rivulet.session import run_dir
 from rivulet.sources import requests as req
-from rivulet.sources.topics import RECORD_SCHEMA, dedup, read_table, select_topics
+from rivulet.sources.topics import RECORD_SCHEMA, dedup, read_table, read_written, select_topics
 from rivulet.sources.wire import WIRE_SCHEMA_DDL
 from rivulet.streaming import jobs
 from rivulet.streaming.listeners import listener_handler
@@ -33,6 +33,7 @@ TRANSFORM_OUTPUT_SCHEMA = "source_partition INT, source_offset BIGINT, key STRIN
 JOIN_OUTPUT_SCHEMA = ("key STRING, left_partition INT, left_offset BIGINT, right_partition INT, "
                       "right_offset BIGINT, value STRING, timestamp TIMESTAMP")
 
+ACCEPTED_SCHEMA = "request_id BIGINT, topic STRING, key STRING, message STRING, received_at TIMESTAMP"
 
 # Files a job takes per micro-batch.  A backlog (a first run, or a restart
 # after a long stop) is processed as a series of bounded micro-batches in
@@ -241,8 +242,8 @@ def stream_merge_by_key(spark: SparkSession, folder: str) -> DataFrame:
     n = catalog_partition_count(spark, folder, MERGE_OUTPUT)
     base = run_dir(spark, "merge-by-key")
     drain(start_merge_by_key(_merge_feed(spark, folder), MERGE_INPUTS, n, base))
-    return spark.read.parquet(f"{base}/topics/{MERGE_OUTPUT}").select(
-        "source", "partition", "offset", "key", "data", "envelope", "out_partition")
+    return read_written(spark, f"{base}/topics/{MERGE_OUTPUT}",
+                        "source STRING, partition INT, offset BIGINT, key STRING, data STRING, envelope STRING, out_partition INT")
 
 
 def start_request_ingest(requests: DataFrame, base: str, name: str = "request-ingest",
@@ -257,15 +258,14 @@ def start_request_ingest(requests: DataFrame, base: str, name: str = "request-in
     accepted_path, rejected_path = f"{base}/topics", f"{base}/dead_letters"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        classified = req.classify_requests(batch, routes).persist()
         try:
-            classified = req.classify_requests(batch, routes)
             (req.accepted_requests(classified).withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("topic", "batch_id").parquet(accepted_path))
             overwrite_batch(req.rejected_requests(classified), rejected_path, batch_id)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return start_batches(requests, name, f"{base}/checkpoint", write)
 
@@ -280,7 +280,7 @@ def request_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     stream = read_table(spark, folder, PUBLISH_REQUESTS, streaming=True,
                         max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     drain(start_request_ingest(stream, base))
-    return spark.read.parquet(f"{base}/topics").select("request_id", "topic", "key", "message", "received_at")
+    return read_written(spark, f"{base}/topics", ACCEPTED_SCHEMA)
 
 
 # -- listeners -----------------------------------------------------------------

@@ -7,16 +7,17 @@ inside its topic partition, as a broker would assign them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.operators.broadcast import bounded_broadcast
 from rivulet.operators.layout import key_partition
 from rivulet.operators.sequence import number_within, offset_chunk
-from rivulet.sources.topics import RECORD_SCHEMA
+from rivulet.sources.topics import RECORD_SCHEMA, read_written
 
 
 def assign_positions(df: DataFrame, catalog: DataFrame, order: str, *, chunk_size: int = 1 << 16,
@@ -44,14 +45,9 @@ def assign_positions(df: DataFrame, catalog: DataFrame, order: str, *, chunk_siz
                   .withColumn("offset", F.col("offset") + F.coalesce("end", F.lit(0))).drop("end"))
 
 
-def log_ends(spark: SparkSession, path: str) -> DataFrame | None:
-    """``topic, partition, end``: the next offset of each partition published under ``path``, if any is."""
-    try:
-        present = spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+def log_ends(spark: SparkSession, path: str) -> DataFrame:
+    """``topic, partition, end``: the next offset of each partition published under ``path``."""
+    present = read_written(spark, path, "topic STRING, partition INT, offset BIGINT")
     return present.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
 
 
@@ -65,12 +61,34 @@ def publish(df: DataFrame, catalog: DataFrame, path: str, order: str, mode: str
     assign_positions(df, catalog, order, ends=ends).write.mode(mode).partitionBy("topic").parquet(path)
 
 
-def read_topics(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Read published topics back; listing topics prunes the other folders."""
-    df = spark.read.parquet(path)
+def read_topics(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
+                schema: StructType | str = RECORD_SCHEMA) -> DataFrame:
+    """Read published topics back; listing topics prunes the other folders.
+
+    ``schema`` names the columns to read, such as the one that gave the publish order.
+    """
+    df = read_written(spark, path, schema)
     if topics is not None:
         df = df.where(F.col("topic").isin(sorted(set(topics))))
     return df
 
 
+def append_missing(df: DataFrame, path: str, identity: list[str]) -> DataFrame:
+    """Append the rows of ``df`` that ``path`` does not hold yet, told by ``identity``; returns those added.
+
+    Nulls in ``identity`` equal each other.  Every call writes a folder
+    ``added=ID`` of its own, and rows of an attempt that was cut off count as
+    present, so repeating a call adds nothing twice and changes nothing that is
+    there.  One writer at a time may append to a path.
+    """
+    spark = df.sparkSession
+    there = read_written(spark, path, df.schema).select(*[F.col(c).alias(f"_{c}") for c in identity])
+    known = F.lit(True)
+    for c in identity:
+        known = known & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    added = f"{path}/added={uuid.uuid4().hex}"
+    df.join(there, known, "left_anti").write.parquet(added)
+    return read_written(spark, added, df.schema)
+
+
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]

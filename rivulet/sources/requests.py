@@ -42,11 +42,12 @@ def route_topic(route: Column, routes: dict[str, str] | None = None) -> Column:
 
 
 def classify_requests(df: DataFrame, routes: dict[str, str] | None = None,
-                      body: str = "body", route: str = "route") -> DataFrame:
+                      body: str = "body", route: str = "route", accept_nulls: bool = False) -> DataFrame:
     """Add ``topic``, ``key``, ``message`` and ``reason`` to each request.
 
     ``reason`` is null for an accepted request; ``key`` and ``message`` are
-    null for a rejected one.
+    null for a rejected one.  With ``accept_nulls`` a missing or null field is
+    a null key or message and no reason to reject.
     """
     b = F.col(body)
     # The parser stops after the first complete value.  Only a body that is one
@@ -54,28 +55,30 @@ def classify_requests(df: DataFrame, routes: dict[str, str] | None = None,
     # as the value of a field.
     whole = (F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}"))).isNotNull())
-    parsed = df.withColumn("_v", F.when(whole, F.try_parse_json(F.regexp_replace(b, _NUMBER, '$1"$2"'))))
-    shape = F.expr("schema_of_variant(_v)")
-    key_kind = F.expr("schema_of_variant(variant_get(_v, '$.key'))")
-    msg_kind = F.expr("schema_of_variant(variant_get(_v, '$.message'))")
-    one_object = F.col("_v").isNotNull() & shape.startswith("OBJECT")
-
-    def missing(kind: Column) -> Column:
-        return kind.isNull() | (kind == "VOID")
-
-    def nested(kind: Column) -> Column:
-        return kind.startswith("OBJECT") | kind.startswith("ARRAY")
-
+    value = F.when(whole, F.try_parse_json(F.regexp_replace(b, _NUMBER, '$1"$2"')))
     topic = route_topic(F.col(route), routes)
-    reason = (F.when(topic.isNull(), "unknown_route")
-               .when(~one_object, "not_json_object")
-               .when(missing(key_kind) | missing(msg_kind), "missing_field")
-               .when(nested(key_kind) | nested(msg_kind), "bad_type"))
-    return (parsed.withColumn("reason", reason)
-                  .withColumn("topic", topic)
-                  .withColumn("key", F.when(F.col("reason").isNull(), F.expr("variant_get(_v, '$.key', 'string')")))
-                  .withColumn("message", F.when(F.col("reason").isNull(), F.expr("variant_get(_v, '$.message', 'string')")))
-                  .drop("_v"))
+    names = ("key", "message")
+
+    def fields(parsed: Column) -> Column:
+        kinds = [F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant")).alias(f"{name}_kind") for name in names]
+        texts = [F.try_variant_get(parsed, f"$.{name}", "string").alias(name) for name in names]
+        return F.struct(F.schema_of_variant(parsed).startswith("OBJECT").alias("object"), *kinds, *texts)
+
+    def judged(found: Column) -> Column:
+        kinds = [found[f"{name}_kind"] for name in names]
+        missing = [F.lit(False) if accept_nulls else kind.isNull() | (kind == "VOID") for kind in kinds]
+        nested = [F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False)) for kind in kinds]
+        reason = (F.when(topic.isNull(), "unknown_route").when(~F.coalesce(found["object"], F.lit(False)), "not_json_object")
+                   .when(missing[0] | missing[1], "missing_field").when(nested[0] | nested[1], "bad_type"))
+        return F.struct(reason.alias("reason"), found["key"].alias("key"), found["message"].alias("message"))
+
+    # Functions of an array's elements bind what they are given, so a body is parsed once however often its parts are used.
+    verdict = F.get(F.transform(F.transform(F.array(value), fields), judged), F.lit(0))
+    accepted = F.col("_verdict.reason").isNull()
+    return (df.withColumn("_verdict", verdict)
+              .withColumns({"reason": F.col("_verdict.reason"), "topic": topic,
+                            "key": F.when(accepted, F.col("_verdict.key")), "message": F.when(accepted, F.col("_verdict.message"))})
+              .drop("_verdict"))
 
 
 def accepted_requests(classified: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
@@ -66,6 +67,18 @@ def read_records(spark: SparkSession, path: str, *, streaming: bool = False,
     return reader.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The columns of ``schema`` that jobs have written to ``path``: an empty table if they had nothing to write yet."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        # Folders named by further columns would add them.
+        return spark.read.schema(empty.schema).parquet(path).select(empty.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+
+
 def select_topics(df: DataFrame, topics: Iterable[str] | str) -> DataFrame:
     """Keep the records of the listed topics; names match exactly.
 

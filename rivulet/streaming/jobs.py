@@ -85,6 +85,5 @@ def join_stream(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     if taps:
         left, right = (tap(dedup(side), name, measures=measures) for side, name in zip((left, right), taps))
     pairs = joins.window_join(left, right, within_ms, lateness_ms=lateness_ms, dedup=not taps)
-    if taps:
-        pairs = tap(pairs, taps[2], measures=measures)
-    return joins.combine_pairs(pairs, style=style, clock=clock, joiner=joiner).select(*JOIN_COLUMNS)
+    combined = joins.combine_pairs(pairs, style=style, clock=clock, joiner=joiner).select(*JOIN_COLUMNS)
+    return tap(combined, taps[2], measures=measures) if taps else combined
