@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.suffixes import suffix_array
+from rivulet.session import run_dir
 
 # Benchmark text that is sent to the executors at once; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 32 << 20
@@ -158,19 +159,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, d
     Null and empty texts have no words and match nothing; repeated items match
     each.  The benchmark is the query set: it is read in blocks of bounded
     size, and each block is searched in the suffix arrays of all documents.
-    With more than one block, rows of equal id count as one document.
+    With more than one block, the documents are stored once with a number for each row, by which what the
+    blocks find is put together.
     """
     items = benchmark.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary"))
-    scans = [_pass(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), F.col("text"), block, window)
-             .select("doc_id", "_scan.n_words", F.arrays_zip(
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(0).cast("long").alias("row"))
+    blocks = list(_blocks(items))
+    if len(blocks) > 1:
+        path = run_dir(docs.sparkSession, "searched")
+        rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+        rows = docs.sparkSession.read.parquet(path)
+    scans = [_pass(rows, F.col("text"), block, window)
+             .select("row", "doc_id", "_scan.n_words", F.arrays_zip(
                  F.col("_scan.starts").alias("start"), F.col("_scan.lengths").alias("length"),
                  F.col("_scan.items").alias("item"), F.col("_scan.offsets").alias("offset")).alias("matches"))
-             for block in _blocks(items)]
+             for block in blocks]
     found = scans[0]
     if len(scans) > 1:
         for more in scans[1:]:
             found = found.union(more)
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(
+        found = found.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(
             F.flatten(F.collect_list("matches"))).alias("matches"))
     covered = F.aggregate("matches", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),
                           lambda seen, m: F.struct(

@@ -14,7 +14,7 @@ PATTERNS = [
     ("card", r"[0-9](?:[ -]?[0-9])++", ""),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+"),
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", ""),
-    ("secret", r"\b[A-Za-z0-9_/+-]{32,128}+", ""),
+    ("secret", r"\b[A-Za-z0-9_/+-]{32,}+", ""),
 ]
 
 # Words that, shortly before a span, make it likelier to be of that kind.

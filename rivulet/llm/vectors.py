@@ -126,33 +126,11 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def near_vectors(rows: DataFrame, least: float = 0.93, probes: int = 16, vec_id: str = "vec_id",
-                 vector: str = "embedding", group: str = "label") -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row.
-
-    Vectors of equal, non-null ``group`` link when their cosine is ``least`` or
-    more.  ``component_id`` is the smallest id reachable, and that row is kept.
-    Rows whose vector or group is null, and zero vectors or such with null or
-    infinite parts, link with nothing.  Vectors should have one length (those
-    of another length link with nothing) and distinct ids.
-
-    Equal vectors are compared once.  Centroids and codes are fitted on at most
-    :data:`SAMPLE` vectors, but every vector is filed and every vector is a
-    query; links are missed only where a partner lies in none of the ``probes``
-    nearest lists.  Large lists are compared tile by tile.
-    """
-    spark = rows.sparkSession
-    all_ = rows.select(F.col(vec_id).alias("vec_id"), F.col(group).alias("grp"),
-                       F.transform(F.col(vector), lambda v: v.cast("double") + 0.0).alias("vector"))
-    good = all_.where(F.col("grp").isNotNull() & F.col("vec_id").isNotNull() & _usable(F.col("vector")))
-    classes = cut(good.groupBy("grp", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    total = classes.count()
+def _links(classes: DataFrame, width: int, total: int, least: float, probes: int) -> DataFrame:
+    """Links ``a, b, links`` between ``total`` different vectors of length ``width``."""
+    spark = classes.sparkSession
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").collect()
-    if not sample:
-        return all_.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    width = len(sample[0].vector)
-    x = np.array([r.vector for r in sample if len(r.vector) == width])
+    x = np.array([r.vector for r in sample])
     index = Index.fit(x / np.linalg.norm(x, axis=1, keepdims=True), int(min(MOST_LISTS, -(-total // LIST))))
     shared = spark.sparkContext.broadcast(index)
 
@@ -161,7 +139,7 @@ def near_vectors(rows: DataFrame, least: float = 0.93, probes: int = 16, vec_id:
         v = np.stack(vectors.to_list()).astype("f8") if len(vectors) else np.empty((0, width))
         return pd.Series(list(shared.value.probes(v / np.linalg.norm(v, axis=1, keepdims=True), probes)), dtype=object)
 
-    filed = cut(classes.where(F.size("vector") == width).withColumn("lists", nearest("vector")))
+    filed = cut(classes.withColumn("lists", nearest("vector")))
     member = lambda lists: F.struct("id", "vector", "copies", lists.alias("lists")).alias("member")
     stored = filed.select("grp", F.get("lists", F.lit(0)).alias("list"), member(F.col("lists")))
     asking = filed.select("grp", F.explode("lists").alias("list"), member(F.slice("lists", 1, 1)))
@@ -176,8 +154,37 @@ def near_vectors(rows: DataFrame, least: float = 0.93, probes: int = 16, vec_id:
                     .groupBy("grp", "list", "rows", "asks").agg(F.collect_list("member").alias(name)))
 
     tiles = dealt(asking, "asks", "rows", "left").join(dealt(stored, "rows", "asks", "right"), ["grp", "list", "rows", "asks"])
-    found = cut(tiles.select("list", "left", "right").mapInArrow(
+    return cut(tiles.select("list", "left", "right").mapInArrow(
         lambda batches: _compare(batches, shared.value, least), "a long, b long, links long"))
+
+
+def near_vectors(rows: DataFrame, least: float = 0.93, probes: int = 16, vec_id: str = "vec_id",
+                 vector: str = "embedding", group: str = "label") -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row.
+
+    Vectors of equal, non-null ``group`` link when their cosine is ``least`` or
+    more.  ``component_id`` is the smallest id reachable, and that row is kept.
+    Rows whose vector or group is null, and zero vectors or such with null or
+    infinite parts, link with nothing.  Vectors of different length never link.
+    Ids should be distinct.
+
+    Equal vectors are compared once.  Centroids and codes are fitted on at most
+    :data:`SAMPLE` vectors, but every vector is filed and every vector is a
+    query; links are missed only where a partner lies in none of the ``probes``
+    nearest lists.  Large lists are compared tile by tile.
+    """
+    all_ = rows.select(F.col(vec_id).alias("vec_id"), F.col(group).alias("grp"),
+                       F.transform(F.col(vector), lambda v: v.cast("double") + 0.0).alias("vector"))
+    good = all_.where(F.col("grp").isNotNull() & F.col("vec_id").isNotNull() & _usable(F.col("vector")))
+    classes = cut(good.groupBy("grp", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    # Vectors of different length never link, so each length has an index of its own.
+    found = None
+    for width, total in sorted(classes.groupBy(F.size("vector")).count().collect()):
+        more = _links(classes.where(F.size("vector") == width), width, total, least, probes)
+        found = more if found is None else found.union(more)
+    if found is None:
+        return all_.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                           F.lit(True).alias("kept"))
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "id")
     placed = (classes.join(links, "id", "left").join(components(found.select("a", "b")).withColumnRenamed("node", "id"), "id", "left")
                      .select("grp", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

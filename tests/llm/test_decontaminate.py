@@ -65,3 +65,11 @@ def test_empty_tables(spark):
     texts, items, docs, benchmark = tables(spark)
     assert {r.n_hit for r in benchmark_matches(docs, benchmark.limit(0), 4).collect()} == {0}
     assert benchmark_matches(docs.limit(0), benchmark, 4).count() == 0
+
+
+def test_rows_of_equal_and_null_id_stay_apart_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 10)
+    docs = spark.createDataFrame([(1, "one two three"), (1, "four"), (None, "one two"), (None, "five six seven")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "one two three"), (2, "five six seven"), (3, "other words here")], "item_id long, text string")
+    found = benchmark_matches(docs, benchmark, 3).select("doc_id", "n_words", "n_hit").collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == [(0, 2, 0), (0, 3, 3), (1, 1, 0), (1, 3, 3)]

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from rivulet.llm import licenses, pii
 from rivulet.llm.queries import license_labels, personal_data
 from tests.llm.odd_texts import ODD
@@ -93,3 +95,10 @@ def test_checksums_context_and_redaction(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert licenses.license_places(none).count() == 0 and pii.personal_spans(none).count() == 0
+
+
+def test_long_secrets_are_masked_whole(spark):
+    secret = "a1B2" * 100  # made up for the test
+    docs = spark.createDataFrame([(1, f"password={secret} end")], "doc_id long, text string")
+    found = docs.join(pii.personal_spans(docs), "doc_id").select(pii.redact(F.col("text"), F.col("spans")))
+    assert found.first()[0] == "password=[secret] end"

@@ -55,3 +55,13 @@ def test_rows_with_repeated_or_no_ids_are_cleaned(spark, scratch):
             kept = spark.read.parquet(f"{scratch}/{name}-{i}")
         hidden = lambda text: text.replace("a.b@example.com", "[email]")
         assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, hidden(copy)), (None, hidden(other)), rows[6]], key=str)
+
+
+def test_columns_of_any_name_pass_through(spark, scratch):
+    rows = [(1, "write to a.b@example.com soon", "s", 1, "d"), (2, "nothing here", None, 2, None)]  # made-up address
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, place int, doc string")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for stage in (corpus_pipeline.one_of_each, corpus_pipeline.outside_benchmark, corpus_pipeline.without_personal_data):
+        assert stage(spark, docs.limit(0), scratch).collect() == []
+        docs = stage(spark, docs, scratch)
+    assert sorted(map(tuple, docs.collect())) == [(1, "write to [email] soon", *rows[0][2:]), rows[1]]
