@@ -15,12 +15,13 @@ from rivulet.session import run_dir
 
 
 def placed(docs: DataFrame) -> DataFrame:
-    """The documents with ``_row``, each row's place in the files they are stored in; others are stored first.
+    """``doc, place``: each document as one value, and its place in the files it is stored in; others are stored first.
 
-    Findings are matched back by it, as ids may repeat or be null.
+    Findings are matched back by the place, as ids may repeat or be null, and
+    the document's own columns cannot clash with theirs.
     """
     try:
-        return docs.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
+        return docs.select(F.struct("*").alias("doc"), F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))
     except AnalysisException:
         path = run_dir(docs.sparkSession, "documents")
         docs.write.parquet(path)
@@ -35,28 +36,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates; one without an id only if none has one."""
     rows = placed(docs)
-    ranked = rows.withColumn("_rank", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    copies = simhash.near_duplicates(ranked, words=4, max_bits=4, doc_id="_rank").where("doc_id._row <> component_id._row")
-    return rows.join(copies.select("doc_id._row"), "_row", "left_anti").select(docs.columns)
+    ranked = rows.select("doc.text", F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "place").alias("rank"))
+    copies = simhash.near_duplicates(ranked, words=4, max_bits=4, doc_id="rank").where("doc_id.place <> component_id.place")
+    return rows.join(copies.select("doc_id.place"), "place", "left_anti").select("doc.*")
 
 
 def outside_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a 10-word passage of a benchmark item."""
     rows = placed(docs)
-    found = decontaminate.benchmark_matches(rows, queries.read(spark, sf_dir, "benchmark"), 10, doc_id="_row")
-    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    found = decontaminate.benchmark_matches(rows.select("doc.text", "place"), queries.read(spark, sf_dir, "benchmark"), 10, doc_id="place")
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("place")), "place", "left_anti").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind in brackets in place of personal data."""
     rows = placed(docs)
-    found = pii.personal_spans(rows, doc_id="_row").where(F.size("spans") > 0).withColumnRenamed("doc_id", "_row")
-    clean = rows.join(found, "_row", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(pii.redact(F.col("text"), F.col("spans"))))
+    found = pii.personal_spans(rows.select("doc.text", "place"), doc_id="place").where(F.size("spans") > 0)
+    text = pii.redact(F.col("doc.text"), F.col("spans"))
+    clean = F.col("doc").withField("text", text)
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(
-            F.char_length("text")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        clean = clean.withField("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType))
+    return (rows.join(found.withColumnRenamed("doc_id", "place"), "place", "left")
+                .select(F.when(F.col("spans").isNull(), F.col("doc")).otherwise(clean).alias("doc")).select("doc.*"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
