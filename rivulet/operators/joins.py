@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import epoch_millis, pair_envelope
@@ -241,25 +241,39 @@ def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     return lonely(left, right, "left").unionByName(lonely(right, left, "right"))
 
 
-def fanout_by_key(left: DataFrame, right: DataFrame, within_ms: int = 5000) -> DataFrame:
+def fanout_by_key(left: DataFrame, right: DataFrame, within_ms: int = 5000,
+                  chunk_ms: int = 3_600_000) -> DataFrame:
     """Per join key: joinable records per side, their product, and actual pairs.
 
     ``candidates`` is what a key-only join would test; ``pairs`` is what the
     band keeps.  Keys with a large ratio are the hot keys the bucketed plan
-    protects against.  Counts are partial aggregates, so hot keys cost no
-    more than others.
+    protects against.
+
+    No pair is made.  A left record's partners are the right records up to the
+    end of its band less those before its start, so a sweep over the times of a key,
+    with the running count of right records, adds and subtracts that count where a
+    band ends and starts.  Equal times are summed before they move, and the running
+    count is kept inside chunks of time and carried across them, so a hot key
+    is swept by many tasks.
     """
-    left, right = joinable(left), joinable(right)
-    narrow = ["topic", "partition", "offset", "key"]
-    l = left.select(*narrow).dropDuplicates(POSITION)
-    r = right.select(*narrow).dropDuplicates(POSITION)
-    counts = (l.select("key", F.lit(1).alias("_l"), F.lit(0).alias("_r"))
-               .unionByName(r.select("key", F.lit(0).alias("_l"), F.lit(1).alias("_r")))
-               .groupBy("key").agg(F.sum("_l").cast("long").alias("left_records"),
-                                    F.sum("_r").cast("long").alias("right_records")))
-    pairs = (window_join(left, right, within_ms)
-             .groupBy("key").agg(F.count(F.lit(1)).alias("pairs")))
-    return (counts.join(pairs, "key", "left")
+    narrow = ["topic", "partition", "offset", "key", "timestamp"]
+    l, r = (joinable(side).select(*narrow).dropDuplicates(POSITION).select("key", epoch_millis(F.col("timestamp")).alias("ms"))
+            for side in (left, right))
+    one, none, less = (F.lit(n).cast("long") for n in (1, 0, -1))
+    event = lambda side, ms, rights, lefts, sign: side.select(
+        "key", ms.alias("ms"), rights.alias("rights"), lefts.alias("lefts"), sign.alias("sign"))
+    events = (event(r, F.col("ms"), one, none, none)
+              .unionByName(event(l, F.col("ms") + within_ms, none, one, one))
+              .unionByName(event(l, F.col("ms") - within_ms - 1, none, none, less))
+              .groupBy("key", "ms").agg(*[F.sum(c).alias(c) for c in ("rights", "lefts", "sign")])
+              .withColumn("chunk", _floor_div(F.col("ms"), chunk_ms)))
+    so_far = F.sum("rights").over(Window.partitionBy("key", "chunk").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0))
+    chunks = (events.withColumn("inside", F.col("sign") * so_far).groupBy("key", "chunk")
+                    .agg(*[F.sum(c).alias(c) for c in ("rights", "lefts", "sign", "inside")]))
+    before = F.coalesce(F.sum("rights").over(
+        Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (chunks.withColumn("pairs", F.col("inside") + F.col("sign") * before)
+                  .groupBy("key").agg(F.sum("lefts").alias("left_records"), F.sum("rights").alias("right_records"),
+                                       F.sum("pairs").alias("pairs"))
                   .select("key", "left_records", "right_records",
-                          (F.col("left_records") * F.col("right_records")).alias("candidates"),
-                          F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs")))
+                          (F.col("left_records") * F.col("right_records")).alias("candidates"), "pairs"))
