@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import (application, consumers, health, joins, payments, records, recovery, requests, streams, traffic,
+from rivulet.plans import (application, arrivals, consumers, health, joins, payments, records, recovery, requests, streams, traffic,
                            wire)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -75,6 +75,8 @@ JOBS: dict[str, Job] = {
     "join_tap_report": payments.join_tap_report,
     "join_lateness_plan": payments.join_lateness_plan,
     "republished_join_job": payments.republished_join_job,
+    "join_state_report": payments.join_state_report,
+    "join_emit_delay": arrivals.join_emit_delay,
     "request_to_output_job": application.request_to_output_job,
     # after a failure
     "dead_letter_replay": recovery.dead_letter_replay,

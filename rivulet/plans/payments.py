@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import joins
 from rivulet.operators.offsets import behind_stream_time
-from rivulet.plans.streams import record_stream, whole_table_lateness
+from rivulet.plans.streams import record_stream, start_join, whole_table_lateness
 from rivulet.plans.tables import JOIN_LEFT, JOIN_OUTPUT, JOIN_RIGHT, TOPIC_RECORDS, load
 from rivulet.session import run_dir
 from rivulet.sources import kafka
@@ -15,6 +15,7 @@ from rivulet.sources.topics import POSITION, select_topics, unique_records
 from rivulet.streaming import jobs
 from rivulet.streaming.progress import measure_report, recorded
 from rivulet.streaming.runner import JobPaths, drain, start_files
+from rivulet.streaming.state import held_records
 
 # Delays that a lateness plan compares, in ms: none, 10 s, 1 min, 1 h, 3 h, 1 day, 7 days.
 LATENESS_SETTINGS = (0, 10_000, 60_000, 3_600_000, 10_800_000, 86_400_000, 604_800_000)
@@ -155,6 +156,28 @@ FROM d
 """
 
 
+def join_state_report(spark: SparkSession, folder: str, until: str = "2026-02-16T00:00:00Z",
+                      lateness_ms: int = 6 * 3_600_000) -> DataFrame:
+    """Records that the join job still waits for partners of, after it stopped at the records stamped before ``until``."""
+    past = record_stream(spark, folder).where(F.col("timestamp") < F.lit(until).cast("timestamp"))
+    paths = JobPaths.under(run_dir(spark, "join-state"), JOIN_OUTPUT)
+    drain(start_join(past.where(F.col("topic") == JOIN_LEFT), past.where(F.col("topic") == JOIN_RIGHT), paths,
+                     lateness_ms=lateness_ms))
+    return held_records(spark, paths.checkpoint, 5000, lateness_ms)
+
+
+HELD_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM topic_records
+           WHERE key IS NOT NULL AND value IS NOT NULL AND timestamp < TIMESTAMPTZ '2026-02-16 00:00:00+00'),
+t AS (SELECT min(latest) AS latest, count(*) AS sides FROM (
+        SELECT max(timestamp) AS latest FROM r WHERE topic IN ('join-input-topic-1', 'join-input-topic-2') GROUP BY topic))
+SELECT CASE topic WHEN 'join-input-topic-1' THEN 'left' ELSE 'right' END AS side, partition, "offset", key, timestamp,
+       timestamp + INTERVAL 5 SECONDS + INTERVAL 6 HOURS AS expires_at
+FROM r, t WHERE topic IN ('join-input-topic-1', 'join-input-topic-2')
+  AND (sides < 2 OR timestamp >= latest - INTERVAL 6 HOURS - INTERVAL 5 SECONDS)
+"""
+
+
 def republished_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both join topics in a broker's form, read them back and join by original event time.
 

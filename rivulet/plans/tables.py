@@ -11,6 +11,7 @@ WIRE_RECORDS = "wire_records"
 PUBLISH_REQUESTS = "publish_requests"
 CONSUMER_COMMITS = "consumer_commits"
 TOPIC_CATALOG = "topic_catalog"
+RECORD_ARRIVALS = "record_arrivals"
 
 # Topic names of the three pipelines, as the topic catalog lists them.
 TRANSFORM_INPUT = "input-topic"

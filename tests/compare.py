@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["topic_records", "wire_records", "publish_requests", "consumer_commits", "topic_catalog"]
+TABLES = ["topic_records", "wire_records", "publish_requests", "consumer_commits", "topic_catalog", "record_arrivals"]
 
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
