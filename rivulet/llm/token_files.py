@@ -33,13 +33,15 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20  # a chunk is closed when it holds as many; a longer document is a chunk by itself
 PLANES = 4
 
-# Letters that no normal form, case or split rule joins with what stands before or after.
-_PLAIN = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Lower-case letters that are one character in every normal form.
+_LETTERS = "a-zß-öø-įı-ſ"
+# Anything but ASCII and such letters (with their capitals), and the controls that only Python takes for white space.
+_OTHER = re.compile("[^\x00-\x1b -\x7fÀ-ÖØ-öø-įı-ſ]")
+# The vocabulary's own split rule, for texts of such characters.
+_PIECES = re.compile(rf"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\s0-9{_LETTERS}]+")
 # The character that a byte-level vocabulary writes for each byte: itself where it is printable, else the next above 255.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-# Separators of ``str.split`` that are no white space to the tokenizer.
-_CONTROLS = re.compile("[\x1c-\x1f]")
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
@@ -62,39 +64,35 @@ def unpack(data: bytes, ends: list[int], first: int = 0, last: int | None = None
 
 
 class Words:
-    """Ids of texts by a ``tokenizers`` vocabulary that drops white space, word by word.
+    """Ids of texts by a ``tokenizers`` vocabulary that drops white space, piece by piece.
 
-    No rule of such a vocabulary reaches over white space, so the library's ids
-    of a text are those of its words in a row, and words seen lately are
-    remembered.  A word of plain letters between punctuation is three of them;
-    nothing but lower case changes such letters, so they go straight to the library's merges.
+    Texts in Latin letters are split here, by the vocabulary's rule, and each piece
+    goes straight to the library's merges.  In other texts no rule
+    reaches over white space, so the library's ids of a text are those of its
+    words in a row.  Pieces and words seen lately are remembered.
     """
 
     def __init__(self, vocabulary: str):
         self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
         self.merges = self.library.model
-        self.packed = Remembered(self.word)
+        self.pieces, self.words = Remembered(self.piece), Remembered(self.word, 64 << 20)
+
+    def piece(self, piece: str) -> bytes:
+        if not (piece.isascii() and piece.isalpha()):
+            piece = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.merges.tokenize(piece)]).tobytes()
 
     def word(self, word: str) -> bytes:
-        plain = _PLAIN.fullmatch(word)
-        if not plain:
+        if _OTHER.search(word):
             return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
-        before, letters, after = plain.groups()
-        if before or after or not letters.islower():
-            letters = self.packed[letters.lower()]
-            return b"".join((self.signs(before), letters, self.signs(after)))
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return array("I", [token.id for token in self.merges.tokenize(letters)]).tobytes()
-
-    def signs(self, signs: str) -> bytes:
-        return array("I", [token.id for token in self.merges.tokenize(signs)]).tobytes() if signs else b""
+        return self.encode(word)
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit integers, lowest byte first."""
-        words = re.findall("[^ \t\n\r]+", text) if _CONTROLS.search(text) else text.split()
-        return b"".join(map(self.packed.__getitem__, words))
+        if _OTHER.search(text):
+            return b"".join(map(self.words.__getitem__, re.findall("[^ \t\n\r]+", text)))
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text.lower())))
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, doc_id: str = "doc_id",
