@@ -241,6 +241,36 @@ def unmatched(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     return lonely(left, right, "left").unionByName(lonely(right, left, "right"))
 
 
+def unmatched_stream(left: DataFrame, right: DataFrame, within_ms: int = 5000, *, lateness_ms: int,
+                     bucket_ms: int | None = None) -> DataFrame:
+    """Streaming form of :func:`unmatched`: a record is reported once, when no partner can come any more.
+
+    That is when the stream's time has passed the record by the band and
+    ``lateness_ms``; a record that comes later than that itself is dropped.
+    Columns: ``side, topic, partition, offset, key, value, timestamp`` and
+    ``closed_at``, the last event time a partner could have had.
+
+    Each side is an outer join with the other, spread over the buckets its bands
+    touch, so a hot key is shared out and a record is alone or not in one place.
+    """
+    bucket_ms, delay = bucket_ms or 2 * within_ms, f"{lateness_ms} milliseconds"
+    left, right = (joinable(side).withWatermark("timestamp", delay) for side in (left, right))
+
+    def lonely(probe: DataFrame, build: DataFrame, side: str) -> DataFrame:
+        p = _side(probe.dropDuplicatesWithinWatermark(POSITION), "p", within_ms, bucket_ms, spread=False)
+        b = build.select(F.col("key").alias("_bkey"), F.col("timestamp").alias("b_timestamp"),
+                         _band_buckets(epoch_millis(F.col("timestamp")), within_ms, bucket_ms).alias("_bbucket"))
+        pt, bt = F.col("p_timestamp"), F.col("b_timestamp")
+        partner = ((F.col("key") == F.col("_bkey")) & (F.col(BUCKET) == F.col("_bbucket")) & _coarse_band(pt, bt, within_ms)
+                   & (F.abs(epoch_millis(bt) - epoch_millis(pt)) <= within_ms))
+        return p.join(b, partner, "left_outer").where(bt.isNull()).select(
+            F.lit(side).alias("side"), F.col("p_topic").alias("topic"), F.col("p_partition").alias("partition"),
+            F.col("p_offset").alias("offset"), "key", F.col("p_value").alias("value"), pt.alias("timestamp"),
+            (pt + F.expr(f"INTERVAL {within_ms} MILLISECONDS")).alias("closed_at"))
+
+    return lonely(left, right, "left").unionByName(lonely(right, left, "right"))
+
+
 def fanout_by_key(left: DataFrame, right: DataFrame, within_ms: int = 5000,
                   chunk_ms: int = 3_600_000) -> DataFrame:
     """Per join key: joinable records per side, their product, and actual pairs.

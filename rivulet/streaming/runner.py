@@ -29,8 +29,9 @@ class JobPaths:
 
 
 def start_files(df: DataFrame, name: str, paths: JobPaths, *, available_now: bool = True,
-                processing_time: str | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Append a stream to a folder of files under a checkpoint.
+                processing_time: str | None = None, fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> StreamingQuery:
+    """Append a stream to a folder of files under a checkpoint, in subfolders by ``partition_by``.
 
     The file sink commits each micro-batch through its own log, so a restart
     on the same checkpoint neither loses nor repeats rows.  With
@@ -39,6 +40,8 @@ def start_files(df: DataFrame, name: str, paths: JobPaths, *, available_now: boo
     """
     w = (df.observe(WRITTEN, F.count(F.lit(1)).alias("rows")).writeStream.queryName(name).format(fmt).outputMode("append")
            .option("checkpointLocation", paths.checkpoint))
+    if partition_by:
+        w = w.partitionBy(*partition_by)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "100 milliseconds")
     return w.start(paths.output)
 
@@ -81,6 +84,14 @@ def drain(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
                 q.stop()
 
 
+def settle(query: StreamingQuery) -> None:
+    """Let a query that runs until stopped process all that is there, what it adds to its own input included, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to ``path/batch_id=N``, replacing an earlier attempt."""
     w = df.write.mode("overwrite")
