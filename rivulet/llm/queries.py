@@ -107,11 +107,11 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     places = licenses.license_places(read(spark, folder, "documents"))
     base = lambda column: F.when(F.col("exact"), F.col(column))
     names = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")
-    return places.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.count(base("label")).alias("n_base"),
+    return places.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.count(base("label")).alias("n_base"),
         F.min(base("first_word")).alias("first_word"), F.max(base("first_word")).alias("last_word"),
         names(base("label")).alias("base_labels"), names(F.col("label")).alias("labels"),
-        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score")).drop("row")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

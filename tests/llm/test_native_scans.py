@@ -45,6 +45,25 @@ def test_notices_may_differ_by_some_words(spark):
     assert [(r.doc_id, r.label) for r in licenses.license_places(docs).collect() if r.label] == [(1, "bsd")]
 
 
+def test_whole_license_texts_in_rows_without_an_id_of_their_own(spark):
+    texts = dict(licenses.TEXTS)
+    filled = "Copyright 2020 A. Writer " + texts["mit"].replace("AUTHORS OR", "AUTHORS, MAINTAINERS OR") + " def main(): pass"
+    mixed = texts["zlib"].split()
+    random.Random(3).shuffle(mixed)
+    rows = [(None, filled), (None, texts["zlib"]), (None, None), (7, texts["isc"]), (7, " ".join(mixed)), (7, "plain words")]
+    found = licenses.license_places(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.row for r in found}) == len(rows)
+    assert {(r.doc_id, r.label) for r in found if r.label} == {(None, "mit"), (None, "zlib"), (7, "isc")}
+    assert sum(r.label == "zlib" for r in found) == 1
+    assert max(r.last_word - r.first_word for r in found if r.label == "mit") > 150
+
+
+def test_equal_hashes_of_other_words_do_not_count(spark, monkeypatch):
+    monkeypatch.setattr(licenses.F, "xxhash64", lambda said: F.length(said).cast("long"))
+    docs = spark.createDataFrame([(1, "cc by nc"), (2, "ab cd ef")], "doc_id long, text string")
+    assert [(r.doc_id, r.label) for r in licenses.license_places(docs).collect() if r.label] == [(1, "cc-by-nc")]
+
+
 def luhn(digits):
     total = 0
     for i, c in enumerate(reversed(digits)):
