@@ -105,7 +105,7 @@ def _stretches(docs: list[tuple[int, bytes]], length: int, shards: int, hot: lis
     seen: set[bytes] = set()
     packs: list[tuple[list, list, list, list]] = [([], [], [], []) for _ in range(shards)]
     done: list[tuple[int, int, int]] = []
-    for doc, text in sorted(docs):
+    for doc, text in sorted(set(docs)):  # a row that stands twice is one document
         for start, end, value in zip(*(x.tolist() for x in stretches(text, length, hot))):
             part = text[start:end + length - 1]
             if part in seen:
@@ -251,6 +251,8 @@ def repeated_in_shard(packs: list[bytes], length: int) -> np.ndarray:
     text = np.concatenate([t for _, t in parts])
     del parts
     order = np.lexsort((heads[2], heads[1].astype("i8"), heads[0]))
+    # A row that stands twice brings the same places twice; they are one place, not a repeat.
+    order = order[np.r_[True, (heads[:, order[1:]] != heads[:, order[:-1]]).any(0)][:len(order)]]
     value = heads[0][order]
     same = value[1:] == value[:-1]
     order = order[np.r_[False, same] | np.r_[same, False]]
@@ -299,8 +301,8 @@ def repeated_passages(docs: DataFrame, length: int = 100, doc_id: str = "doc_id"
 
     Ranges may touch and overlap; documents without any are not listed, so
     null, empty and short texts are not.  "Earlier" means a smaller id, or the
-    same document further up; ids are whole numbers and should be distinct.
-    Rows with a null id are left out.
+    same document further up; ids are whole numbers.  Rows equal in id and text are
+    one document; different texts should have different ids.  Rows with a null id are left out.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")) \
                .where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
@@ -327,7 +329,8 @@ def without_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id",
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
 
     ``kept`` holds the bytes that are left (a cut may fall inside a character),
-    ``n_spans`` counts the gaps.  Null texts count as empty.
+    ``n_spans`` counts the gaps.  Null texts count as empty.  A row that stands twice keeps the
+    same bytes in both places.
     """
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def remove(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -41,6 +41,19 @@ def test_removed_bytes_match_a_plain_search(spark, monkeypatch, array_bytes, bat
     assert sum(bool(w[1]) for w in want.values()) > 40
 
 
+@pytest.mark.parametrize("parts, batch_bytes", [(1, 8 << 20), (4, 2000)])
+def test_rows_that_stand_twice_keep_their_text(spark, monkeypatch, parts, batch_bytes):
+    monkeypatch.setattr(repeats, "BATCH_BYTES", batch_bytes)
+    rng = random.Random(11)
+    shared = "".join(rng.choice("abcdefgh ") for _ in range(400))  # every document has it
+    rows = [(i, "".join(rng.choice("abcdefgh ") for _ in range(rng.randrange(300))) + shared) for i in range(30)] + [(30, None)]
+    docs = spark.createDataFrame(rows + rows[::2] + rows[:3], "doc_id long, text string").repartition(parts)
+    got = repeats.without_repeats(docs).collect()
+    want = plain(rows, 100)
+    assert len(got) == len(rows) + 19
+    assert all((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.doc_id] for r in got)
+
+
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
