@@ -271,6 +271,33 @@ def unmatched_stream(left: DataFrame, right: DataFrame, within_ms: int = 5000, *
     return lonely(left, right, "left").unionByName(lonely(right, left, "right"))
 
 
+def latest_before(left: DataFrame, right: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Each joinable right record with the latest left record of its key that is not stamped after it.
+
+    Columns: ``partition, offset, key, value, timestamp`` of the right record and
+    ``latest``, a struct of ``timestamp, offset, partition, value``, null if
+    there is none.  Of equal timestamps the greater offset wins, then the
+    greater partition.
+
+    The latest is a running maximum inside chunks of time, and across chunks one over
+    a single row per key and chunk, so a hot key is shared out by time.
+    """
+    left, right = (joinable(side).dropDuplicates(POSITION) for side in (left, right))
+    found = F.struct("timestamp", "offset", "partition", "value")
+    nothing = F.when(F.lit(False), found)
+    event = lambda side, latest, asks: side.select("key", "timestamp", latest.alias("latest"), asks.alias("asks"))
+    events = (event(left, found, nothing).unionByName(event(right, nothing, found))
+              .withColumn("chunk", _floor_div(epoch_millis(F.col("timestamp")), chunk_ms)))
+    so_far = Window.partitionBy("key", "chunk").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (events.groupBy("key", "chunk").agg(F.max("latest").alias("top"))
+                    .select("key", "chunk", F.max("top").over(earlier).alias("before")))
+    return (events.withColumn("inside", F.max("latest").over(so_far)).where("asks IS NOT NULL")
+                  .join(before, ["key", "chunk"])
+                  .select("asks.partition", "asks.offset", "key", "asks.value", "timestamp",
+                          F.coalesce("inside", "before").alias("latest")))
+
+
 def fanout_by_key(left: DataFrame, right: DataFrame, within_ms: int = 5000,
                   chunk_ms: int = 3_600_000) -> DataFrame:
     """Per join key: joinable records per side, their product, and actual pairs.
