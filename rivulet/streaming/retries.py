@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from rivulet.sources.topics import read_written
 from rivulet.streaming.runner import overwrite_batch, start_batches
 
 MOST_TRIES = 10
@@ -66,7 +67,6 @@ def start_retrying_listener(records: DataFrame, base: str, check: Callable[[Data
 
 def outcomes(records: DataFrame, base: str) -> DataFrame:
     """Every record that the listener under ``base`` has settled, with its ``status``, ``tries`` and last ``reason``."""
-    read = records.sparkSession.read.schema(tried_schema(records.schema))
-    done = [read.option("recursiveFileLookup", "true").parquet(f"{base}/{s}").withColumn("status", F.lit(s))
+    done = [read_written(records.sparkSession, f"{base}/{s}", tried_schema(records.schema)).withColumn("status", F.lit(s))
             for s in (DELIVERED, DEAD_LETTER)]
     return done[0].unionByName(done[1])

@@ -53,6 +53,14 @@ def test_tries_count_on_after_a_failure(spark, scratch):
     assert len(calls) == 11  # ten tries and the one that was cut off
 
 
+def test_no_records(spark, scratch):
+    records(spark, []).write.parquet(f"{scratch}/in/1")
+    feed = read_records(spark, f"{scratch}/in/*", streaming=True)
+    assert settled(feed, f"{scratch}/never-started") == []
+    settle(start_retrying_listener(dedup(feed), f"{scratch}/job", refuse_two_tries))
+    assert settled(feed, f"{scratch}/job") == []
+
+
 def test_python_handlers_are_accepted(spark, scratch):
     records(spark, [("t", 0, 1, "a", "x", 0), ("t", 0, 2, "b", "bad", 1), ("t", 0, 3, None, "x", 1)]).write.parquet(f"{scratch}/in/1")
     feed = read_records(spark, f"{scratch}/in/*", streaming=True)
