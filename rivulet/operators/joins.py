@@ -22,6 +22,7 @@ on the watermarked timestamps lets Spark evict state.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,7 +116,7 @@ def _salted(probe: DataFrame, build: DataFrame, hot: DataFrame,
 
 
 def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
-                bucket_ms: int | None = None, lateness_ms: int | None = None,
+                bucket_ms: int | None = None, lateness_ms: float | None = None,
                 dedup: bool = True, skew_rows: int | None = None) -> DataFrame:
     """Pair left and right records with equal keys at most ``within_ms`` apart.
 
@@ -137,14 +138,15 @@ def window_join(left: DataFrame, right: DataFrame, within_ms: int = 5000, *,
     For streams, ``lateness_ms`` is the watermark delay on both sides
     (default twice the band): a record further behind the latest event time
     than that may miss partners, and state older than the band plus the
-    delay is evicted.
+    delay is evicted.  With ``math.inf`` every record is kept for partners
+    however late they come, and no micro-batch searches the state for old records.
     """
     bucket_ms = bucket_ms or 2 * within_ms
     if bucket_ms <= 0 or within_ms < 0:
         raise ValueError("within_ms must be >= 0 and bucket_ms > 0")
     streaming = left.isStreaming or right.isStreaming
     left, right = joinable(left), joinable(right)
-    if streaming:
+    if streaming and lateness_ms != math.inf:
         delay = f"{lateness_ms if lateness_ms is not None else 2 * within_ms} milliseconds"
         left = left.withWatermark("timestamp", delay)
         right = right.withWatermark("timestamp", delay)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import joinable, window_join
-from rivulet.plans.streams import whole_table_lateness
 from rivulet.plans.tables import JOIN_LEFT, JOIN_RIGHT, RECORD_ARRIVALS, TOPIC_RECORDS, load
 from rivulet.session import run_dir
 from rivulet.sources.topics import POSITION, read_written, select_topics, unique_records
@@ -27,11 +27,11 @@ def join_emit_delay(spark: SparkSession, folder: str, interval_s: int = DAY_S) -
     records = unique_records(joinable(select_topics(load(spark, folder, TOPIC_RECORDS), topics)))
     # The arrival takes the value's place, so that the join carries nothing else.
     timed = records.join(arrivals, POSITION).withColumn("value", F.unix_micros("arrived_at").cast("string"))
-    base, lateness = run_dir(spark, "emit-delay"), whole_table_lateness(spark, folder)
+    base = run_dir(spark, "emit-delay")
 
     def pairs(stream: DataFrame) -> DataFrame:
         return window_join(stream.where(F.col("topic") == JOIN_LEFT), stream.where(F.col("topic") == JOIN_RIGHT), 5000,
-                           lateness_ms=lateness, dedup=False)
+                           lateness_ms=math.inf, dedup=False)
 
     def report(found: DataFrame, batch_id: int, start: datetime) -> None:
         arrived = F.timestamp_micros(F.greatest(F.col("left_value").cast("long"), F.col("right_value").cast("long")))

@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.session import SESSION_DEFAULTS
 
 # The metric that counts the rows a job hands to its output folder.
 WRITTEN = "written"
 
 
+# Records that one partition of a stream's state is made for.
+STATE_ROWS = 250_000
+
+
+@contextmanager
+def state_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Queries that start inside keep their state on disk, in as many partitions as ``rows`` records need.
+
+    Each micro-batch opens and commits every partition of the state, however few
+    records it brings, so a partition more costs time in every one of them.  A
+    query that resumes keeps the partitions that its checkpoint has.
+    """
+    wanted = {"spark.sql.shuffle.partitions": str(max(1, -(-rows // STATE_ROWS))),
+              **{k: v for k, v in SESSION_DEFAULTS.items() if ".stateStore." in k}}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    try:
+        for k, v in wanted.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 @dataclass
 class JobPaths:
     """Where one streaming job keeps its output and its checkpoint."""

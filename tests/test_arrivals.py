@@ -1,5 +1,7 @@
 """Pairs are emitted by the micro-batch in which their later record arrived."""
 
+import os
+
 import pytest
 
 from rivulet.plans import arrivals
@@ -14,3 +16,12 @@ def test_delays_equal_sql(spark, data_dir, monkeypatch, name, days):
     folder, sql = f"{data_dir}/{name}", arrivals.EMIT_DELAYS_SQL.replace("INTERVAL 1 DAY", f"INTERVAL {days} DAY")
     ok, message = same_multiset(*spark_rows(arrivals.join_emit_delay(spark, folder, days * arrivals.DAY_S)), *duck(folder, sql))
     assert ok, message
+
+
+def test_state_follows_the_input(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(arrivals, "run_dir", lambda *_: scratch)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    arrivals.join_emit_delay(spark, f"{data_dir}/odd", 7 * arrivals.DAY_S)
+    # A few records need one partition of state, however many the session shuffles to.
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "1"
