@@ -170,3 +170,11 @@ def test_adaptive_execution_splits_hot_bucket(spark):
     assert "AQEShuffleRead skewed" in plan
     expect = left.where("key = 'hot'").count() * right.where("key = 'hot'").count()
     assert n >= expect
+
+
+def test_one_bucket_with_many_pairs_is_shared_out(spark):
+    rows = lambda topic: records(spark, [(topic, 0, n, "k", "v", n) for n in range(60)] + [(topic, 0, 60, "other", "v", 0)])
+    pairs = joins.window_join(rows("l"), rows("r"), 3_600_000, task_pairs=100)
+    found = pairs.select("left_offset", "right_offset", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == len({(r.left_offset, r.right_offset) for r in found}) == 60 * 60 + 1
+    assert len({r.task for r in found}) > 4  # more than the session shuffles to
