@@ -1,12 +1,15 @@
 """Pairs are emitted by the micro-batch in which their later record arrived."""
 
+import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.plans import arrivals
 from rivulet.streaming import arrivals as replay
 from tests.compare import duck, same_multiset, spark_rows
+from tests.conftest import records
 
 
 @pytest.mark.parametrize("name, days", [("sf0.001", 1), ("odd", 7)])
@@ -25,3 +28,11 @@ def test_state_follows_the_input(spark, data_dir, scratch, monkeypatch):
     # A few records need one partition of state, however many the session shuffles to.
     assert [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()] == ["0"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before != "1"
+
+
+def test_large_turns_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_ROWS", 20)
+    rows = records(spark, [("t", 0, n, "k", "v", n) for n in range(70)]).withColumn("slice", F.when(F.col("offset") < 50, 3).otherwise(7))
+    sizes, files = replay.store_in_order(rows, "slice", scratch)
+    assert [(r["turn"], r["count"]) for r in sizes] == [(3, 50), (7, 20)] and files == 3
+    assert [len(glob.glob(f"{scratch}/arrived/{n:08d}/*/*.parquet")) for n in range(2)] == [3, 3]
