@@ -13,6 +13,7 @@ from rivulet.sources.topics import POSITION
 from rivulet.streaming.runner import drain, start_batches, state_for
 
 FILE_ROWS = 1 << 20  # records of a micro-batch that are written to one file
+SHARES = 16  # parts in which a micro-batch's records are gathered, before their number is known
 
 
 def store_in_order(records: DataFrame, turn: str, base: str) -> tuple[list[Row], int]:
@@ -24,9 +25,9 @@ def store_in_order(records: DataFrame, turn: str, base: str) -> tuple[list[Row],
     files.  Where there are several, a row of nulls makes sure of each.
     """
     spark, columns = records.sparkSession, records.columns
-    # Gathered by turn first, so that each turn reads its own records only; large turns are shared out.
-    (records.withColumn("turn", F.col(turn).cast("long")).hint("rebalance", "turn")
-            .write.partitionBy("turn").parquet(f"{base}/turns"))
+    # Gathered by turn first, so that each turn reads its own records only; in shares, as a few turns can hold a large log.
+    (records.withColumns({"turn": F.col(turn).cast("long"), "share": F.pmod(F.xxhash64(*POSITION), F.lit(SHARES))})
+            .hint("rebalance", "turn", "share").drop("share").write.partitionBy("turn").parquet(f"{base}/turns"))
     stored = spark.read.schema(StructType([*records.schema.fields, StructField("turn", LongType())])).parquet(f"{base}/turns")
     sizes = stored.groupBy("turn").count().orderBy("turn").collect()  # one row per micro-batch to come
     files = max((-(-row["count"] // FILE_ROWS) for row in sizes), default=1)
@@ -38,7 +39,7 @@ def store_in_order(records: DataFrame, turn: str, base: str) -> tuple[list[Row],
             mine.coalesce(1).write.parquet(path)
         else:
             (mine.withColumn("file", F.pmod(F.xxhash64(*POSITION), F.lit(files)).cast("int")).unionByName(marks)
-                 .repartition(files, "file").write.partitionBy("file").parquet(path))
+                 .repartitionById(files, "file").write.partitionBy("file").parquet(path))
     return sizes, files
 
 

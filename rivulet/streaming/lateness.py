@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import joins
+from rivulet.session import run_dir
 from rivulet.streaming import jobs
 from rivulet.streaming.progress import consumed_batches, progress_report, recorded
 from rivulet.streaming.runner import JobPaths, drain, start_files
@@ -49,10 +50,15 @@ def late_loss(spark: SparkSession, left: DataFrame, right: DataFrame,
                             .withColumnRenamed("topic", "right_topic"), ["right_topic", "right_partition", "right_offset"])
                     .withColumn("arrival_batch", F.greatest("_la", "_ra"))
                     .select("arrival_batch", "key", *PAIR_KEY, "left_timestamp", "right_timestamp", "gap_ms"))
+    # One batch can lose most pairs. They are stored, so that the few batches come to them and not they to their batch.
+    found = f"{run_dir(spark, 'lost-pairs')}/pairs"
+    lost.write.parquet(found)
+    lost = spark.read.schema(lost.schema).parquet(found)
     # The n-th micro-batch that took input delivered arrival batch n.
     arrivals = spark.createDataFrame([(b, i) for i, b in enumerate(consumed)],
                                      "batch_id BIGINT, arrival_batch INT")
-    batches = batches.select("batch_id", "input_rows", "rows_dropped_by_watermark")
-    return (batches.join(arrivals, "batch_id")
-                   .join(lost, "arrival_batch", "left")
-                   .drop("arrival_batch"))
+    batches = batches.select("batch_id", "input_rows", "rows_dropped_by_watermark").join(arrivals, "batch_id")
+    whole = batches.join(lost.select("arrival_batch").distinct(), "arrival_batch", "left_anti")
+    return (F.broadcast(batches).join(lost, "arrival_batch")
+             .unionByName(whole, allowMissingColumns=True)
+             .drop("arrival_batch"))

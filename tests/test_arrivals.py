@@ -36,3 +36,16 @@ def test_large_turns_are_written_by_several_tasks(spark, scratch, monkeypatch):
     sizes, files = replay.store_in_order(rows, "slice", scratch)
     assert [(r["turn"], r["count"]) for r in sizes] == [(3, 50), (7, 20)] and files == 3
     assert [len(glob.glob(f"{scratch}/arrived/{n:08d}/*/*.parquet")) for n in range(2)] == [3, 3]
+
+
+def test_a_turn_is_gathered_by_several_tasks(spark, scratch):
+    rows = records(spark, [("t", 0, n, "k", "v", n) for n in range(200)]).withColumn("slice", F.lit(0))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # would join what is as small as here
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        sizes, _ = replay.store_in_order(rows, "slice", scratch)
+    finally:
+        spark.conf.set(setting, before)
+    assert [r["count"] for r in sizes] == [200]
+    assert len(glob.glob(f"{scratch}/turns/turn=0/*.parquet")) > 1
